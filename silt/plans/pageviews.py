@@ -109,10 +109,11 @@ FROM s GROUP BY date
 
 #: Monthly active users and events per plan owner.
 OWNER_MONTHLY_ACTIVITY_SQL = f"""
-WITH e AS (SELECT plan_owner_id, CAST(date_trunc('month', CAST(timezone('UTC', time) AS DATE)) AS DATE) AS month, user_id
-           FROM {_EVENTS_SQL} x WHERE plan_owner_id IS NOT NULL)
+WITH e AS (SELECT plan_owner_id, CAST(date_trunc('month', CAST(timezone('UTC', time) AS DATE)) AS DATE) AS month,
+                  user_id, event_id
+           FROM pageviews x WHERE plan_owner_id IS NOT NULL)
 SELECT e.plan_owner_id, month, any_value(regexp_replace(o.owner_name, '^\\s+|\\s+$', '', 'g')) AS owner_name,
-       count(DISTINCT user_id) AS active_users, count(*) AS events
+       count(DISTINCT user_id) AS active_users, count(DISTINCT event_id) AS events
 FROM e LEFT JOIN plan_owners o ON o.plan_owner_id = e.plan_owner_id
 GROUP BY 1, 2
 """
@@ -226,10 +227,15 @@ def savings_funnel(pageviews: DataFrame, savings: str = "/savings", increase: st
 
 
 def owner_monthly_activity(pageviews: DataFrame, plan_owners: DataFrame) -> DataFrame:
-    """Monthly active users and events per plan owner, named from the owner table."""
-    e = distinct_events(pageviews, ["user_id", "plan_owner_id", "time"]).where(F.col("plan_owner_id").isNotNull())
-    agg = e.groupBy("plan_owner_id", F.trunc(utc_date("time"), "month").alias("month")).agg(
-        F.countDistinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("events"))
+    """Monthly active users and events per plan owner, named from the owner table.
+
+    Rows without an owner are dropped first and ids are counted distinct, so the result
+    does not depend on which copy of an event is kept.
+    """
+    e = pageviews.where(F.col("plan_owner_id").isNotNull()).select(
+        "event_id", "user_id", "plan_owner_id", F.trunc(utc_date("time"), "month").alias("month"))
+    agg = e.groupBy("plan_owner_id", "month").agg(
+        F.countDistinct("user_id").alias("active_users"), F.countDistinct("event_id").alias("events"))
     owners = plan_owners.select("plan_owner_id", strip_ws("owner_name").alias("owner_name"))
     return agg.join(owners, "plan_owner_id", "left").select(
         "plan_owner_id", "month", "owner_name", "active_users", "events")
