@@ -117,9 +117,9 @@ def match_flag(c, value) -> Column:
     return c.eqNullSafe(F.lit(value))
 
 
-def conform_columns(df: DataFrame, contract: list[tuple[str, str]]) -> DataFrame:
-    """Emit exactly the contract's columns, in order, cast to their types."""
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in contract])
+def conform_columns(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Emit exactly the given (name, type) output columns, in order, cast to their types."""
+    return df.select(*[F.col(n).cast(t).alias(n) for n, t in columns])
 
 
 def explode_field(df: DataFrame, array: str, keep: list[str], position: str | None = None) -> DataFrame:
