@@ -1,12 +1,12 @@
-"""Connected components of a bipartite graph (entities linked through shared values).
-
-Min-label propagation, alternating between the two sides: each value takes the smallest
-label among its entities, then each entity the smallest label among its values.  It
-stops when no label changes, after about as many rounds as the longest chain.  Every
-round is two hash aggregates with partial aggregation, so a value shared by a third of
-all entities is combined map-side.  Labels are checkpointed to the session's reliable
-checkpoint folder every round, which keeps the plan short and lets a lost executor
-recompute one round only.
+"""Connected components of items that are linked through shared values.
+
+Each value contributes one edge per item, to the smallest item that holds it, so a value
+shared by a third of all items adds no pairs.  The edges are then rewired towards the
+smallest item they can see, alternating over larger and smaller neighbours
+("large-star / small-star"), until every component is a star around its smallest item.
+The number of rounds grows with the logarithm of the longest chain, and there is no limit
+on it.  Every round ends in a reliable checkpoint, so the plan stays short and a lost
+executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -15,23 +15,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, entity: str, value: str, max_rounds: int = 100) -> DataFrame:
-    """(entity, component) where component is the smallest entity id linked to it.
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def components_of_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of ``edges``; component is its smallest reachable node."""
+    ends = edges.select(F.col(a).alias("x"), F.col(b).alias("y")).where("x IS NOT NULL AND y IS NOT NULL").checkpoint()
+    nodes = ends.select(F.explode(F.array("x", "y")).alias("x")).distinct()
+    stars = (ends.where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+                 .distinct().checkpoint())
+    seen = None
+    while (now := _fingerprint(stars)) != seen:
+        seen = now
+        both = stars.union(stars.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        stars = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = stars.groupBy("a").agg(F.min("b").alias("m"))
+        stars = (stars.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                      .union(least).distinct().checkpoint())
+    roots = stars.groupBy("a").agg(F.min("b").alias("root"))
+    return (nodes.join(roots, nodes.x == roots.a, "left")
+                 .select(F.col("x").alias("node"), F.coalesce("root", "x").alias("component")))
+
+
+def connected_components(links: DataFrame, entity: str, value: str) -> DataFrame:
+    """(entity, component) where component is the smallest entity linked to it through any chain of values.
 
-    ``edges`` holds (entity, value) links; entities without any link must be added by
-    the caller as their own component.
+    ``links`` holds (entity, value) rows; entities without any link must be added by the
+    caller as their own component.
     """
-    e = edges.select(F.col(entity).alias("n"), F.col(value).alias("v")).distinct().checkpoint()
-    labels = e.groupBy("n").agg(F.col("n").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        by_value = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        proposed = e.join(by_value, "v").groupBy("n").agg(F.min("vl").alias("new"))
-        joined = labels.join(proposed, "n", "left").select(
-            "n", F.least("label", F.coalesce("new", "label")).alias("new_label"), "label")
-        changed = joined.where(F.col("new_label") < F.col("label")).limit(1).count()
-        labels = joined.select("n", F.col("new_label").alias("label")).checkpoint()
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(entity), F.col("label").alias("component"))
+    held = links.select(F.col(entity).alias("e"), F.col(value).alias("v")).distinct()
+    first = held.groupBy("v").agg(F.min("e").alias("first"))
+    edges = held.join(first, "v").select("e", "first").distinct()
+    return components_of_edges(edges, "e", "first").select(F.col("node").alias(entity), "component")
