@@ -15,25 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+#: Edges for each task of a round.
+TASK_EDGES = 200_000
 
 
 def components_of_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
     """(node, component) for every node of ``edges``; component is its smallest reachable node."""
     ends = edges.select(F.col(a).alias("x"), F.col(b).alias("y")).where("x IS NOT NULL AND y IS NOT NULL").checkpoint()
-    nodes = ends.select(F.explode(F.array("x", "y")).alias("x")).distinct()
-    stars = (ends.where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
-                 .distinct().checkpoint())
-    seen = None
-    while (now := _fingerprint(stars)) != seen:
-        seen = now
-        both = stars.union(stars.select("b", "a"))
+    tasks = 1 + ends.count() // TASK_EDGES
+
+    def star(of: DataFrame) -> DataFrame:
+        """Distinct edges, in no more tasks than they need: a round moves little, but moves it often."""
+        return of.coalesce(tasks).distinct().coalesce(tasks)
+
+    nodes = star(ends.select(F.explode(F.array("x", "y")).alias("x")))
+    stars = star(ends.where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))).checkpoint()
+    before, now = None, ()
+    while now != before:
+        both = stars.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        stars = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = stars.groupBy("a").agg(F.min("b").alias("m"))
-        stars = (stars.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                      .union(least).distinct().checkpoint())
+        large = star(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        # Each node's edges move to its smallest neighbour, and its own edge to that one stays.
+        moved = F.when(F.col("b") == F.col("m"), F.struct("a", "b")).otherwise(F.struct(F.col("b").alias("a"), F.col("m").alias("b")))
+        stars = star(large.join(least, "a").select(moved.alias("e")).select("e.*")).checkpoint()
+        before, now = now, tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
     roots = stars.groupBy("a").agg(F.min("b").alias("root"))
     return (nodes.join(roots, nodes.x == roots.a, "left")
                  .select(F.col("x").alias("node"), F.coalesce("root", "x").alias("component")))
