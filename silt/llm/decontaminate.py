@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silt.llm.words import ascii_lower, split_words
+from silt.llm.words import ascii_lower, settled, split_words
 from silt.tables import read_table
 
 #: Most benchmark windows that are sent to every task.
@@ -53,7 +53,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> Dat
     hashed = docs.select("doc_id", key.alias("text_hash"), F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     found = None
     for row in sizes:
-        part = (hashed.select("doc_id", "text_hash", F.posexplode(_windows(row.n)).alias("at", "window"))
+        part = (hashed.select("doc_id", "text_hash", F.posexplode_outer(_windows(row.n)).alias("at", "window"))
                       .join(lookup.where(F.size("spelled") == row.n), "window"))
         found = part if found is None else found.unionByName(part)
     if found is None:
@@ -67,11 +67,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> Dat
     true_hit = F.filter("_found", lambda h: F.slice("_words", h["at"] + 1, F.size(h["spelled"])) == h["spelled"])
     covered = F.flatten(F.transform("_true", lambda h: F.sequence(h["at"], h["at"] + F.size(h["spelled"]) - 1)))
     nothing = F.array()
-    return (words.withColumn("_true", true_hit)
+    hit = (words.withColumn("_true", true_hit)
                  .withColumns({"n_words": F.size("_words").cast("long"),
                                "hits": F.coalesce(F.array_sort(F.array_distinct(covered)), nothing.cast("array<int>")),
                                "items": F.coalesce(F.array_sort(F.array_distinct(F.col("_true.item_id"))), nothing.cast("array<string>"))})
                  .drop("_id", "_hash", "_found", "_words", "_true"))
+    return settled(hit, "n_words", "hits", "items")
 
 
 def cut_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from silt.llm.words import WHITE_SPACE, ascii_lower, two_hashes
+from silt.llm.words import WHITE_SPACE, ascii_lower, settled, two_hashes
 from silt.session import checkpoint_root
 from silt.tables import read_table
 
@@ -43,7 +43,7 @@ def keep_bitmaps(docs: DataFrame, shortest: int = 40, documents: int = 5) -> Dat
     checkpoint_root(docs.sparkSession)
     keys = F.transform(_lines(ascii_lower(F.col("text"))), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     hashes = F.transform(keys, lambda k: F.when(F.char_length(k) >= shortest, F.struct(*two_hashes(k))))
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(hashes).alias("position", "key"))
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode_outer(hashes).alias("position", "key"))
                  .where("key IS NOT NULL")
                  .select(F.col("key.col1").alias("k1"), F.col("key.col2").alias("k2"),
                          F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot"), "doc_id", "text_hash", "position")
@@ -70,9 +70,10 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 40, documents: int = 5)
     lines = found.withColumn("_lines", _lines(F.col("text")))
     n, dropped = F.size("_lines"), F.coalesce("dropped", F.array().cast("array<int>"))
     kept = F.flatten(F.transform("keep_runs", lambda r: F.slice("_lines", r["start"] + 1, r["length"])))
-    return (lines.withColumns({"n_lines": n.cast("long"), "n_dropped": F.size(dropped).cast("long"), "keep_runs": _keep_runs(dropped, n)})
-                 .withColumn("kept_text", F.when(F.col("n_dropped") == 0, F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")))
-                 .drop("_id", "_hash", "_lines", "dropped"))
+    cut = (lines.withColumns({"n_lines": n.cast("long"), "n_dropped": F.size(dropped).cast("long"), "keep_runs": _keep_runs(dropped, n)})
+                .withColumn("kept_text", F.when(F.col("n_dropped") == 0, F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")))
+                .drop("_id", "_hash", "_lines", "dropped"))
+    return settled(cut, "n_lines", "n_dropped", "keep_runs", "kept_text")
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

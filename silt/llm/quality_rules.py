@@ -13,11 +13,13 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silt.llm.words import UPPER, split_words
+from silt.llm.words import UPPER, settled, split_words
 from silt.tables import read_table
 
 #: Rows on which rules are timed; only their order depends on them.
 SAMPLE = 2000
+#: Repeated windows of a text up to which each word window is compared with all of them.
+FEW = 32
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -32,26 +34,32 @@ def with_measures(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split("_text", "\n", -1), lambda line: line.rlike(r"[^ \t-\r]"))
     windows = F.transform(F.sequence(F.lit(0), F.size("_words") - 3),
                           lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)))
-    # Only texts that repeat a window sort them; equal windows then stand side by side.
-    ordered = F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"),
-                     F.sort_array(F.transform("_windows", lambda w, i: F.struct(w.alias("w"), i.alias("i")))))
+    again = F.array_distinct(F.filter("_sorted", lambda w, i: w == F.get("_sorted", i + 1)))
+    # A few repeated windows are looked up one by one; many are found side by side after a sort.
+    few = F.filter(F.transform("_windows", lambda w, i: F.when(F.array_contains("_again", w), i)), lambda i: i.isNotNull())
+    placed = F.when(F.size("_again") > FEW, F.sort_array(F.transform("_windows", lambda w, i: F.struct(w.alias("w"), i.alias("i")))))
 
     def twice(window: Column, i: Column) -> Column:
-        return (window["w"].eqNullSafe(F.get("_ordered", i - 1)["w"]) | window["w"].eqNullSafe(F.get("_ordered", i + 1)["w"]))
-
-    covered = F.flatten(F.transform(F.filter("_ordered", twice), lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2)))
-    return (docs.withColumn("_text", F.coalesce("text", F.lit("")))
-                .withColumns({"_words": split_words(F.col("_text")), "_lines": lines})
-                .withColumn("_windows", F.when(F.size("_words") >= 3, windows).otherwise(F.array().cast("array<bigint>")))
-                .withColumn("_ordered", ordered)
-                .withColumns({name: value.cast("long") for name, value in {
-                    "n_words": F.size("_words"),
-                    "word_chars": F.char_length(F.array_join("_words", "")),
-                    "n_symbols": without("#*$%&|<>"),
-                    "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-                    "n_repeat_words": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)),
-                    "n_capitals": without(UPPER)}.items()})
-                .drop("_text", "_words", "_lines", "_windows", "_ordered"))
+        return (window["w"].eqNullSafe(F.get("_placed", i - 1)["w"]) | window["w"].eqNullSafe(F.get("_placed", i + 1)["w"]))
+
+    many = F.transform(F.filter("_placed", twice), lambda w: w["i"])
+    starts = F.when(F.size("_again") == 0, F.array().cast("array<int>")).when(F.size("_again") <= FEW, few).otherwise(many)
+    covered = F.flatten(F.transform("_starts", lambda i: F.array(i, i + 1, i + 2)))
+    measures = {
+        "n_words": F.size("_words"),
+        "word_chars": F.char_length(F.array_join("_words", "")),
+        "n_symbols": without("#*$%&|<>"),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)),
+        "n_capitals": without(UPPER)}
+    texts = (docs.withColumn("_text", F.coalesce("text", F.lit("")))
+                 .withColumns({"_words": split_words(F.col("_text")), "_lines": lines})
+                 .withColumn("_windows", F.when(F.size("_words") >= 3, windows).otherwise(F.array().cast("array<bigint>")))
+                 .withColumn("_sorted", F.sort_array("_windows"))
+                 .withColumn("_again", again).withColumn("_placed", placed).withColumn("_starts", starts)
+                 .withColumns({name: value.cast("long") for name, value in measures.items()})
+                 .drop("_text", "_words", "_lines", "_windows", "_sorted", "_again", "_placed", "_starts"))
+    return settled(texts, *measures)
 
 
 #: What fails a document; every rule reads measures of :func:`with_measures`.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -32,6 +32,16 @@ def two_hashes(value: Column) -> tuple[Column, Column]:
     return F.xxhash64(value), F.xxhash64(F.lit(1), value)
 
 
+def settled(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with the columns ``names`` last, each worked out once per row.
+
+    A filter on a computed column is pushed below the projection that computes it, which
+    repeats the work, within lambdas even once per element.  No filter passes this generator.
+    """
+    others = [c for c in df.columns if c not in names]
+    return df.select(*others, F.explode_outer(F.array(F.struct(*names))).alias("_settled")).select(*others, "_settled.*")
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
