@@ -11,8 +11,8 @@ less a discount, scores the cut that leaves it whole, and the discounts of all w
 the cuts into subwords.  All words together so have a probability of one.  Each language
 has its own counts, so the language column should have few values.
 
-Per document only the rarer words go through a shuffle.  Words above a count that at most
-``COMMON`` words can reach are scored where the text is read.
+Per document only the rarer words go through a shuffle.  The most frequent words, ``COMMON``
+at most, are scored where the text is read.
 """
 
 from __future__ import annotations
@@ -196,9 +196,15 @@ def score_documents(docs: DataFrame, held_out: Column, language: Column, pieces_
                    .join(counts.groupBy("language").agg(*_totals("times")), "language").join(corpus, "word")
                    .select("language", "word", "times", (everywhere > 0).alias("known"), own.alias("lattice"),
                            F.log10((everywhere + 1) / F.lit(float(tokens + distinct + 1))).alias("base")).checkpoint())
-    # Fewer than COMMON words can each make up more than one COMMON-th of all tokens.
+    least, room = 62, COMMON
+    doublings = words.where(times > 0).groupBy(F.floor(F.log2("times")).alias("doubled")).count()
+    for doubled, n in doublings.orderBy(F.desc("doubled")).collect():
+        room -= n
+        if room < 0:
+            break
+        least = doubled
     common: dict[str, dict] = {}
-    for row in words.where(times > tokens / COMMON).toLocalIterator():
+    for row in words.where(times >= 2**least).toLocalIterator():
         common.setdefault(row.language, {})[bytes(row.word)] = (row.known, row.base, row.lattice)
 
     n = F.col("n")
