@@ -65,7 +65,7 @@ def approx_distinct_participants_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_salary_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_salary_quantiles(current_records(participants_table(spark, tables_dir)))
+    return approx_salary_quantiles(current_records(participants_table(spark, tables_dir), ["salary"]))
 
 
 def approx_top_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,10 @@ def partition_columns(spark: SparkSession, root: str) -> list[str]:
     return [seg.split("=", 1)[0] for seg in rel.split("/") if "=" in seg]
 
 
+#: Marks the tables that discovery made; it replaces no others.
+DISCOVERED = "silt.discovered"
+
+
 def widened_schema(spark: SparkSession, root: str, fmt: str = "parquet") -> T.StructType:
     """The union of every file's columns with widened types, partition columns excluded.
 
@@ -61,12 +65,14 @@ def widened_schema(spark: SparkSession, root: str, fmt: str = "parquet") -> T.St
 def register_table(spark: SparkSession, name: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Create (or replace) a catalog table over ``root`` with the widened schema, partition
     values as text, and recover its partitions; returns the table."""
+    if spark.catalog.tableExists(name) and not spark.sql(f"SHOW TBLPROPERTIES {name}").where(f"key = '{DISCOVERED}'").count():
+        raise ValueError(f"table {name} exists and was not made by discovery")
     schema = widened_schema(spark, root, fmt)
     parts = partition_columns(spark, root)
     cols = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields] + [f"`{p}` string" for p in parts])
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     clause = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{clause} LOCATION '{root}'")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{clause} LOCATION '{root}' TBLPROPERTIES ('{DISCOVERED}' = 'true')")
     if parts:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name)

@@ -26,9 +26,14 @@ def trimmed(line) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    v = F.try_parse_json(text)
-    return F.coalesce(text.startswith("{") & text.endswith("}") & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when the text is one complete JSON object.
+
+    The parser stops after the first value, so the text is read as the only element of a list:
+    joined objects and text behind the object then fail.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(v, "$[1]", "variant").isNull()
+    return F.coalesce(text.startswith("{") & text.endswith("}") & (variant_type(v, "$[0]").startswith("OBJECT")) & alone, F.lit(False))
 
 
 def _string_member(v: Column, name: str) -> Column:

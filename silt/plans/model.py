@@ -69,7 +69,7 @@ def savings_increase_model(current: DataFrame) -> tuple[DataFrame, dict]:
 
 def savings_increase_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, report the held-out AUC, and return (and write) every key's score."""
-    scores, metrics = savings_increase_model(current_records(participants_table(spark, tables_dir)))
+    scores, metrics = savings_increase_model(current_records(participants_table(spark, tables_dir), ["increasedSavings", "retirementAge"]))
     print(f"savings_increase_model: held-out AUC {metrics['heldout_auc']:.4f}, age-only AUC {metrics['age_auc']:.4f}, "
           f"held-out keys {metrics['heldout_keys']}")
     out = session.work_dir(spark, "savings_increase_model")

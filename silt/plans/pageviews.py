@@ -191,9 +191,8 @@ def top_pages(pageviews: DataFrame, k: int = 10) -> DataFrame:
 
 def referrer_domains(pageviews: DataFrame) -> DataFrame:
     """Events and users per referring host; direct visits as ``(direct)``."""
-    e = distinct_events(pageviews, ["user_id", "referrer"])
-    return e.groupBy(referrer_host("referrer").alias("referrer_host")).agg(
-        F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
+    return pageviews.groupBy(referrer_host("referrer").alias("referrer_host")).agg(
+        F.countDistinct("event_id").alias("events"), F.countDistinct("user_id").alias("users"))
 
 
 def page_transitions(pageviews: DataFrame) -> DataFrame:

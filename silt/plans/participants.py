@@ -17,6 +17,7 @@ from silt.functions.json import resolve_choice
 from silt.functions.text import strip_ws
 from silt.operators.nested import conform_to_schema, explode_field, unpivot_keyed_struct
 from silt.operators.relational import latest_per_key
+from silt.sources.files import read_version, write_version
 from silt.sources.schemas import PARTICIPANT_KEY, PARTICIPANT_ROW, STOPLIGHT_FIELDS
 from silt.tables import read_table
 
@@ -44,12 +45,15 @@ def participants_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- current state and history ----------------------------------------------------------
 
-def current_records(participants: DataFrame) -> DataFrame:
+def current_records(participants: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each key's newest record: greatest datenum, then lastUpdated, then age (null lowest).
 
     The rule is a total preorder on records, so applying days one at a time in any order
-    and keeping the higher-ranked record per key gives the same table.
+    and keeping the higher-ranked record per key gives the same table.  With ``columns``,
+    only these and what ranks records are read and shuffled.
     """
+    if columns is not None:
+        participants = participants.select(*dict.fromkeys([*KEY, "datenum", "lastUpdated", "age", *columns]))
     return latest_per_key(participants, KEY, [F.col("datenum"), F.col("lastUpdated"), F.col("age")])
 
 
@@ -271,11 +275,14 @@ def holdings_asset_counts(current: DataFrame) -> DataFrame:
 # --- jobs ------------------------------------------------------------------------------------------
 
 def participant_current_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """Merge all deliveries into the current table (written as Parquet) and return it."""
-    current = participant_current(participants_table(spark, tables_dir))
+    """Merge all deliveries into the current table at ``table`` and return its new version.
+
+    Participants of earlier deliveries stay, and an older record never replaces a newer one.
+    """
+    delivery = participant_current(participants_table(spark, tables_dir))
     table = table or session.work_dir(spark, "participant_current")
-    current.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    current = read_version(spark, table)
+    return write_version(delivery if current is None else merge_current(current, delivery), table)
 
 
 def participant_tier_history_job(spark, tables_dir):
@@ -319,15 +326,15 @@ def owner_keeper_mismatch_job(spark, tables_dir):
 
 
 def stoplight_summary_job(spark, tables_dir):
-    return stoplight_summary(current_records(participants_table(spark, tables_dir)))
+    return stoplight_summary(current_records(participants_table(spark, tables_dir), ["stoplightData"]))
 
 
 def savings_by_age_band_job(spark, tables_dir):
-    return savings_by_age_band(current_records(participants_table(spark, tables_dir)))
+    return savings_by_age_band(current_records(participants_table(spark, tables_dir), ["savings", "increasedSavings"]))
 
 
 def plan_owner_report_job(spark, tables_dir):
-    return plan_owner_report(current_records(participants_table(spark, tables_dir)), read_table(spark, tables_dir, "plan_owners"))
+    return plan_owner_report(current_records(participants_table(spark, tables_dir), ["salary", "accounts"]), read_table(spark, tables_dir, "plan_owners"))
 
 
 def enrollment_channel_mix_job(spark, tables_dir):
@@ -335,11 +342,11 @@ def enrollment_channel_mix_job(spark, tables_dir):
 
 
 def payout_by_objective_job(spark, tables_dir):
-    return payout_by_objective(current_records(participants_table(spark, tables_dir)))
+    return payout_by_objective(current_records(participants_table(spark, tables_dir), ["accounts"]))
 
 
 def holdings_asset_counts_job(spark, tables_dir):
-    return holdings_asset_counts(current_records(participants_table(spark, tables_dir)))
+    return holdings_asset_counts(current_records(participants_table(spark, tables_dir), ["stoplightData"]))
 
 
 # --- SQL statements of the same results, over tables named as in the lake ----------------------

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silt.functions.paths import sync_id_from_key
+from silt.sources.files import matches
+from silt.sources.schemas import PARTICIPANT_DOCUMENT
 from silt.sources.schemas import MANIFEST
 
 
@@ -28,10 +30,12 @@ def partition_scan(spark: SparkSession, root: str, keeper: str, datenum: str,
     The glob reaches the leaf folders, so only that keeper's day is listed and no
     partition values are discovered: fields keep the record's text (``0070`` stays
     ``0070``).  ``owner_prefix`` limits plan owners to ids starting with it; the folder
-    of a null owner never matches a prefix.
+    of a null owner never matches a prefix.  No match gives no rows.
     """
     owner = f"{owner_prefix}*" if owner_prefix is not None else "*"
     path = f"{root.rstrip('/')}/recordkeeperid={keeper}/planownerid={owner}/datenum={datenum}/"
+    if not matches(spark, path):
+        return spark.createDataFrame([], schema or PARTICIPANT_DOCUMENT)
     return json_scan(spark, path, schema)
 
 

@@ -1,5 +1,7 @@
 """Line parsing and quarantine of landed participant JSON."""
 
+from pyspark.sql import functions as F
+
 from silt.plans import feed
 from tests.conftest import assert_same_rows
 
@@ -33,3 +35,11 @@ def test_line_cases(spark):
     recs = feed.parsed_records(df).collect()
     assert sorted(r.line_no for r in recs) == [1, 2, 5]
     assert [r.line_no for r in feed.quarantined_lines(df).collect()] == [3, 4, 6, 7]
+
+
+def test_only_one_whole_object_is_a_record(spark):
+    # Deliberately malformed lines.
+    lines = {'{"userId":"a"}': True, '{"userId":"a"}{"userId":"b"}': False, '{"userId":"a"} junk }': False,
+             '{"userId":"a"},{"userId":"b"}': False, '{"userId":"a","userId":"b"}': True, '[{"userId":"a"}]': False, '{}': True}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.line: r.ok for r in rows.select("line", feed.is_json_object(F.col("line")).alias("ok")).collect()} == lines
