@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from silt.llm.decontaminate import cut_contamination
 from silt.llm.line_dedup import drop_repeated_lines
-from silt.llm.near_dedup import near_duplicates
+from silt.llm.near_dedup import drop_near_duplicates
 from silt.llm.packing import pack_documents
-from silt.llm.quality_rules import apply_rules
+from silt.llm.quality_rules import passing
 from silt.session import work_dir
 from silt.tables import read_table
 
@@ -25,7 +25,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return apply_rules(docs).where("kept").select(*docs.columns)
+    return passing(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +36,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

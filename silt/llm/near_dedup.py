@@ -40,7 +40,7 @@ BLOCK = 512
 
 
 def _sets(batches, size: int, keep: int | None):
-    """Rows (id, n, f1, f2, vals): set size, two sums that identify the set, and its smallest ``keep`` hashes."""
+    """Rows (id, text_hash, n, f1, f2, vals): set size, two sums that identify the set, and its smallest ``keep`` hashes."""
     for batch in batches:
         n, f1, f2, kept = [], [], [], []
         for text in as_bytes(batch.column(1)):
@@ -53,11 +53,11 @@ def _sets(batches, size: int, keep: int | None):
         offsets = np.cumsum([0, *map(len, kept)]).astype(np.int32)
         values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*kept, np.zeros(0, np.int64)])))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(n, pa.int64()), pa.array(f1, pa.int64()), pa.array(f2, pa.int64()), values],
-            names=["id", "n", "f1", "f2", "vals"])
+            [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(f1, pa.int64()), pa.array(f2, pa.int64()), values],
+            names=["id", "text_hash", "n", "f1", "f2", "vals"])
 
 
-SET_ROWS = "id long, n long, f1 long, f2 long, vals array<long>"
+SET_ROWS = "id long, text_hash long, n long, f1 long, f2 long, vals array<long>"
 
 
 def _links(table: pa.Table, percent: float) -> pa.Table:
@@ -137,16 +137,17 @@ def _clusters(classes: DataFrame, percent: float) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id and whether the row's document is kept.
+    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept and text_hash (xxhash64 of the text).
 
     Documents are linked when their sets of ``size``-word shingles share at least ``percent``
     of their union; component_id is the smallest doc_id that links reach.  A text shorter than
     ``size`` words is one shingle; texts without words (null, empty) link with nothing.
     Repeated rows are equal texts and get equal results; rows that share a doc_id are judged
-    by their own texts.  A null doc_id gets the component of its text's copies, else null.
+    by their own texts.  A null doc_id gets the component of its text's copies and is not kept,
+    or null if no copy has an id, and is kept.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("text_hash"))
     rows = texts.mapInArrow(partial(_sets, size=size, keep=SKETCH), SET_ROWS).checkpoint()
     classes = rows.where("n > 0").groupBy("f1", "f2", "n").agg(F.min("id").alias("class"))
     first = (rows.join(classes.where("class IS NOT NULL").withColumnRenamed("class", "id"), ["f1", "f2", "n", "id"], "left_semi")
@@ -161,10 +162,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80) -> Data
     found = components_of_edges(links, "id", "root").withColumnsRenamed({"node": "class"})
 
     of_class = classes.join(found, "class", "left").select("f1", "f2", "n", F.coalesce("component", "class").alias("component"))
-    return (rows.select("id", "n", "f1", "f2").join(of_class, ["f1", "f2", "n"], "left")
+    return (rows.select("id", "text_hash", "n", "f1", "f2").join(of_class, ["f1", "f2", "n"], "left")
                 .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                        F.coalesce("component", "id").alias("component_id"))
-                .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+                        F.coalesce("component", "id").alias("component_id"),
+                        F.col("id").eqNullSafe(F.coalesce("component", "id")).alias("kept"), "text_hash"))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80) -> DataFrame:
+    """``docs`` with one row of each group that :func:`near_duplicates` finds.
+
+    Rows that share doc_id and text are one document and leave one row.
+    """
+    gone = (near_duplicates(docs, size, percent).where("NOT kept")
+            .select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash")).distinct())
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_gone")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

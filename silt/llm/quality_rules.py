@@ -1,14 +1,16 @@
 """Rule-based document quality as a short-circuit cascade.
 
-A document is rejected by the first rule that it fails; later rules are not evaluated for it.
-The cascade measures each rule's running time and rejections on a small sample and puts those
-first that reject most per second.  The order changes the work, never the verdict: a document
-stays if it passes every rule.
+A document is rejected by the first rule that it fails; what later rules look at is not even
+measured for it.  The cascade takes each rule's running time and rejections on a small sample
+and puts those first that reject most per second.  The order changes the work, never the
+verdict: a document stays if it passes every rule.
 """
 
 from __future__ import annotations
 
+import re
 import time
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,14 @@ SAMPLE = 2000
 FEW = 32
 
 
-def with_measures(docs: DataFrame) -> DataFrame:
-    """``docs`` with what the rules look at, each measured over the whole text (null: no words).
+#: What :func:`with_measures` can measure.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+
+
+def with_measures(docs: DataFrame, wanted: Collection[str] = MEASURES) -> DataFrame:
+    """``docs`` with the ``wanted`` measures, each taken over the whole text (null: no words).
+
+    Columns of ``docs`` that have a measure's name are replaced.
 
     n_words, word_chars, n_symbols, n_dup_lines (lines with a word, equal to an earlier line),
     n_repeat_words (words in three-word windows found twice or more) and n_capitals.
@@ -57,9 +65,9 @@ def with_measures(docs: DataFrame) -> DataFrame:
                  .withColumn("_windows", F.when(F.size("_words") >= 3, windows).otherwise(F.array().cast("array<bigint>")))
                  .withColumn("_sorted", F.sort_array("_windows"))
                  .withColumn("_again", again).withColumn("_placed", placed).withColumn("_starts", starts)
-                 .withColumns({name: value.cast("long") for name, value in measures.items()})
+                 .withColumns({name: measures[name].cast("long") for name in wanted})
                  .drop("_text", "_words", "_lines", "_windows", "_sorted", "_again", "_placed", "_starts"))
-    return settled(texts, *measures)
+    return settled(texts, *wanted)
 
 
 #: What fails a document; every rule reads measures of :func:`with_measures`.
@@ -73,22 +81,43 @@ RULES = {
 }
 
 
+def _read_by(rule: str) -> list[str]:
+    return [name for name in MEASURES if re.search(rf"\b{name}\b", rule)]
+
+
 def by_rejection_per_cost(docs: DataFrame, rules: dict[str, str], sample: int = SAMPLE) -> list[str]:
     """The names of ``rules``, those first that reject most documents of a sample per second."""
     rows = docs.select("text").limit(sample).persist()
     rows.count()
     value = {}
     for name, rule in rules.items():
+        judged = with_measures(rows, _read_by(rule)).agg(F.count_if(F.expr(rule)))
+        judged.first()  # compiles the rule's code, which is no cost of the rule
         began = time.perf_counter()
-        rejected = with_measures(rows).agg(F.count_if(F.expr(rule))).first()[0]
+        rejected = judged.first()[0]
         value[name] = rejected / (time.perf_counter() - began)
     rows.unpersist()
     return sorted(rules, key=lambda name: (-value[name], name))
 
 
+def passing(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose text passes every rule, unchanged.
+
+    Null and empty texts have no words.  Repeated rows are judged alike.
+    """
+    own = ["text" if name == "text" else f"_own_{name}" for name in docs.columns]
+    left, measured = docs.toDF(*own), set()
+    for name in by_rejection_per_cost(docs, rules):
+        new = [m for m in _read_by(rules[name]) if m not in measured]
+        left = (with_measures(left, new) if new else left).where(f"NOT ({rules[name]})")
+        measured.update(new)
+    return left.select(*own).toDF(*docs.columns)
+
+
 def apply_rules(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """``docs`` with their measures and ``kept``: whether the text passes every rule.
+    """``docs`` with all measures and ``kept``: whether the text passes every rule.
 
+    For reports on rejected documents too; :func:`passing` measures no more than it needs.
     Null and empty texts have no words.  Repeated rows are judged alike.
     """
     failed = F.lit(False)

@@ -61,6 +61,13 @@ def test_near_duplicates(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, texts):
+    rows = [(1, texts[1]), (1, texts[1]), (1, texts[2]), (2, texts[1] + " more"), (3, texts[2]), (None, texts[1]),
+            (None, texts[3]), (None, texts[3]), (4, None), (5, "")]
+    left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, texts[1]), (1, texts[2]), (None, texts[3]), (4, None), (5, "")])
+
+
 def test_line_dedup(docs, texts, empty):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(SPACES))
@@ -87,6 +94,10 @@ def test_quality_measures(docs, texts, empty):
         again = {j for i in range(len(words) - 2) if windows[tuple(words[i:i + 3])] > 1 for j in (i, i + 1, i + 2)}
         assert (rows[k].n_words, rows[k].word_chars, rows[k].n_repeat_words) == (len(words), sum(map(len, words)), len(again))
         assert rows[k].kept == (len(words) >= 50 and 2 * len(again) <= len(words))
+    clashing = docs.withColumnRenamed("hits", "n_words")
+    left = quality_rules.passing(clashing)
+    assert left.columns == clashing.columns
+    assert {(r.doc_id, r.text, r.n_words) for r in left.collect()} == {(k, t, k) for k, t in texts.items() if rows[k].kept}
     assert quality_rules.apply_rules(empty).count() == 0
 
 
