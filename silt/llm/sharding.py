@@ -4,6 +4,7 @@ A node that must become several shards is cut across its widest dimension, where
 either side match the shards each side will hold.  The cut is found from sums over ranges of
 the dimension, and within the range it falls into from sums over fine classes of size and
 hash; so any number of equal values can be cut apart.  All nodes of a level are cut at once.
+What is broadcast has one row a node, so never more rows than shards.
 """
 
 from __future__ import annotations
@@ -44,17 +45,17 @@ def _cut(items: DataFrame, dims: list[str]) -> DataFrame:
     at = F.when(F.col("width") > 0, F.floor((place - F.col("low")) / F.col("width") * (F.col("ranges") - 1))).otherwise(F.lit(0))
     # Large documents come first within a range, so that cuts fall between small ones.
     fine = 128 * (64 - F.floor(F.log2(F.col("size") + 1))) + F.pmod(F.col("tie"), F.lit(128))
-    ranged = items.join(nodes, "node").withColumns({"range": at.cast("long"), "fine": fine.cast("long")})
+    ranged = items.join(F.broadcast(nodes), "node").withColumns({"range": at.cast("long"), "fine": fine.cast("long")})
 
     sums = _below(ranged.groupBy("node", "target", "range").agg(F.sum("size").alias("bytes")), ["node"], "range")
     crossed = (sums.where(F.col("before") <= F.col("target")).groupBy("node")
                    .agg(F.max("range").alias("cut"), F.max("before").alias("below")))
-    inside = ranged.join(crossed, "node").where("range = cut").groupBy("node", "target", "cut", "below", "fine").agg(F.sum("size").alias("bytes"))
+    inside = ranged.join(F.broadcast(crossed), "node").where("range = cut").groupBy("node", "target", "cut", "below", "fine").agg(F.sum("size").alias("bytes"))
     # A class goes left if that brings the left side nearer to its target.
     goes = F.col("below") + F.col("before") + F.col("bytes") / 2 <= F.col("target")
     cuts = _below(inside, ["node"], "fine").groupBy("node", "cut").agg(F.coalesce(F.max(F.when(goes, F.col("fine"))), F.lit(-1)).alias("fine_cut"))
     is_left = (F.col("range") < F.col("cut")) | ((F.col("range") == F.col("cut")) & (F.col("fine") <= F.col("fine_cut")))
-    moved = ranged.join(cuts, "node")
+    moved = ranged.join(F.broadcast(cuts), "node")
     return moved.select(*[c for c in items.columns if c not in ("node", "leaves")],
                         F.when(is_left, F.col("node")).otherwise(F.col("node") + F.col("left")).alias("node"),
                         F.when(is_left, F.col("left")).otherwise(F.col("leaves") - F.col("left")).alias("leaves"))
