@@ -8,6 +8,7 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -37,7 +38,8 @@ def build_session(master: str | None = None, app: str = "silt", conf: dict | Non
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.master", "local").startswith("local")
+    """Whether one process runs everything; ``local-cluster`` has executors of its own."""
+    return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")) is not None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
