@@ -28,10 +28,11 @@ FEW = 32
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 
 
-def with_measures(docs: DataFrame, wanted: Collection[str] = MEASURES) -> DataFrame:
+def with_measures(docs: DataFrame, wanted: Collection[str] = MEASURES, split: bool = False) -> DataFrame:
     """``docs`` with the ``wanted`` measures, each taken over the whole text (null: no words).
 
-    Columns of ``docs`` that have a measure's name are replaced.
+    Columns of ``docs`` that have a measure's name are replaced.  With ``split``, the column
+    ``_words`` already holds the text's words, and stays.
 
     n_words, word_chars, n_symbols, n_dup_lines (lines with a word, equal to an earlier line),
     n_repeat_words (words in three-word windows found twice or more) and n_capitals.
@@ -61,12 +62,12 @@ def with_measures(docs: DataFrame, wanted: Collection[str] = MEASURES) -> DataFr
         "n_repeat_words": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)),
         "n_capitals": without(UPPER)}
     texts = (docs.withColumn("_text", F.coalesce("text", F.lit("")))
-                 .withColumns({"_words": split_words(F.col("_text")), "_lines": lines})
+                 .withColumns({"_words": F.col("_words") if split else split_words(F.col("_text")), "_lines": lines})
                  .withColumn("_windows", F.when(F.size("_words") >= 3, windows).otherwise(F.array().cast("array<bigint>")))
                  .withColumn("_sorted", F.sort_array("_windows"))
                  .withColumn("_again", again).withColumn("_placed", placed).withColumn("_starts", starts)
                  .withColumns({name: measures[name].cast("long") for name in wanted})
-                 .drop("_text", "_words", "_lines", "_windows", "_sorted", "_again", "_placed", "_starts"))
+                 .drop("_text", *([] if split else ["_words"]), "_lines", "_windows", "_sorted", "_again", "_placed", "_starts"))
     return settled(texts, *wanted)
 
 
@@ -106,10 +107,10 @@ def passing(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     Null and empty texts have no words.  Repeated rows are judged alike.
     """
     own = ["text" if name == "text" else f"_own_{name}" for name in docs.columns]
-    left, measured = docs.toDF(*own), set()
+    left, measured = settled(docs.toDF(*own).withColumn("_words", split_words(F.col("text"))), "_words"), set()
     for name in by_rejection_per_cost(docs, rules):
         new = [m for m in _read_by(rules[name]) if m not in measured]
-        left = (with_measures(left, new) if new else left).where(f"NOT ({rules[name]})")
+        left = (with_measures(left, new, split=True) if new else left).where(f"NOT ({rules[name]})")
         measured.update(new)
     return left.select(*own).toDF(*docs.columns)
 
