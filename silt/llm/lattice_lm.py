@@ -29,7 +29,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silt.llm.words import as_bytes
+from silt.llm.words import RunHashes, as_bytes
 from silt.session import checkpoint_root
 from silt.tables import read_table
 
@@ -37,6 +37,8 @@ from silt.tables import read_table
 COMMON = 200_000
 #: Distinct words a task gathers before it hands them on.
 GATHERED = 400_000
+#: Words whose cuts are summed in one go.
+TOGETHER = 1024
 #: How the tokenizer cuts text before it merges bytes.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Stands for the end of a text; no word is empty.
@@ -87,27 +89,72 @@ def _piece_counts(batches, pieces: dict[bytes, int]):
                                          names=["language", "piece", "times"])
 
 
-def word_log10(word: bytes, scores: dict[bytes, float], longest: int) -> float:
-    """log10 of the probability that the pieces spell ``word`` after a space, over all ways to cut it."""
-    text = b" " + word
-    reached = [0.0]
-    for end in range(1, len(text) + 1):
-        ways = [reached[start] + score for start in range(max(0, end - longest), end)
-                if (score := scores.get(text[start:end])) is not None]
-        top = max(ways)
-        reached.append(top if len(ways) == 1 else top + math.log(sum([math.exp(way - top) for way in ways])))
-    return reached[-1] / math.log(10)
-
-
-def _word_scores(batches, scores: dict[str, dict[bytes, float]], unseen: dict[bytes, float]):
-    """Adds each word's lattice score in its language; ``unseen`` holds the pieces of languages without training texts."""
-    longest = max(map(len, unseen))
+class Lattice:
+    """All ways to spell words with the given pieces."""
+
+    def __init__(self, pieces: list[bytes]):
+        sizes = np.array([len(piece) for piece in pieces])
+        ends = np.cumsum(sizes)
+        hashes = RunHashes(b"".join(pieces))(ends - sizes, ends)
+        self._order = np.argsort(hashes)
+        self._hashes, self._longest = hashes[self._order], int(sizes.max())
+        # Most runs of bytes are no piece; the first bits of their hash tell nearly all of them.
+        self._begun = np.zeros(1 << 20, bool)
+        self._begun[self._hashes >> np.uint64(44)] = True
+
+    def log10(self, words: list[bytes], scores: np.ndarray) -> np.ndarray:
+        """log10 of the probability that the pieces spell each word after a space, over all ways to cut it.
+
+        ``scores`` holds the natural log of each piece's probability.
+        """
+        scores = scores[self._order]
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        firsts = np.cumsum(sizes) - sizes
+        # Words of like size are worked out together; the shorter ones read on into what follows.
+        runs = RunHashes(b" " + b" ".join(words) + b" " * int(sizes.max(initial=0)))
+        result, by_size = np.zeros(len(words)), np.argsort(sizes, kind="stable")
+        for k in range(0, len(words), TOGETHER):
+            own = by_size[k:k + TOGETHER]
+            result[own] = self._forward(runs, firsts[own], sizes[own], scores)
+        return result / math.log(10)
+
+    def _forward(self, runs: RunHashes, firsts: np.ndarray, sizes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Log probability of all cuts of the ``sizes`` bytes from each of ``firsts``."""
+        result = np.zeros(len(sizes))
+        reached = np.full((len(sizes), self._longest), -np.inf)  # the latest ends, in turn
+        reached[:, 0] = 0
+        for end in range(1, int(sizes[-1]) + 1):
+            active = np.searchsorted(sizes, end)  # sizes ascend; shorter words are done
+            starts = np.arange(max(0, end - self._longest), end)
+            hashes = runs(firsts[active:, None] + starts, firsts[active:, None] + end)
+            row, column = np.nonzero(self._begun[hashes >> np.uint64(44)])
+            wanted = hashes[row, column]
+            place = np.minimum(np.searchsorted(self._hashes, wanted), len(scores) - 1)
+            ways = np.full(hashes.shape, -np.inf)
+            ways[row, column] = np.where(self._hashes[place] == wanted, scores[place], -np.inf)
+            ways += reached[active:, starts % self._longest]
+            top = ways.max(axis=1)
+            total = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
+            reached[active:, end % self._longest] = total
+            result[active:][sizes[active:] == end] = total[sizes[active:] == end]
+        return result
+
+
+def _word_scores(batches, pieces: list[bytes], scores: dict[str, np.ndarray], unseen: np.ndarray):
+    """Adds each word's lattice score in its language; scores are those of ``pieces`` and, last, of the end mark.
+
+    ``unseen`` holds them for languages without training texts.
+    """
+    lattice = Lattice(pieces)
     for batch in batches:
-        values = []
-        for language, word in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        languages, words = np.array(batch.column(0).to_pylist(), object), np.array(batch.column(1).to_pylist(), object)
+        values = np.zeros(len(words))
+        for language in set(languages):
             own = scores.get(language, unseen)
-            values.append(own[END] / math.log(10) if word == END else word_log10(word, own, longest))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())], names=["language", "word", "times", "score"])
+            rows = np.flatnonzero((languages == language) & (words != END))
+            values[rows] = lattice.log10(words[rows].tolist(), own[:-1])
+            values[(languages == language) & (words == END)] = own[-1] / math.log(10)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=["language", "word", "times", "score"])
 
 
 #: One row a document with what its common words give, then one for each rarer word.
@@ -185,11 +232,11 @@ def score_documents(docs: DataFrame, held_out: Column, language: Column, pieces_
                                       .groupBy("language", "piece").agg(F.sum("times")).toLocalIterator()):
         learned.setdefault(language_, {})[piece] = n
 
-    def chances(seen: dict[int, int]) -> dict[bytes, float]:
+    def chances(seen: dict[int, int]) -> np.ndarray:
         total = sum(seen.values()) + smoothing * (len(usable) + 1)
-        return {piece: math.log((seen.get(i, 0) + smoothing) / total) for piece, i in [*usable.items(), (END, -1)]}
+        return np.log((np.array([seen.get(i, 0) for i in [*usable.values(), -1]]) + smoothing) / total)
 
-    scores = partial(_word_scores, scores={k: chances(seen) for k, seen in learned.items()}, unseen=chances({}))
+    scores = partial(_word_scores, pieces=list(usable), scores={k: chances(seen) for k, seen in learned.items()}, unseen=chances({}))
     times, everywhere = F.col("times"), F.col("everywhere")
     own = _discounted(times, *map(F.col, ("tokens", "distinct", "once", "twice", "score")))
     words = (counts.mapInArrow(scores, "language string, word binary, times long, score double")

@@ -71,6 +71,19 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+class RunHashes:
+    """Hashes of any runs of bytes of a text, each in constant time; A to Z count as lower case."""
+
+    def __init__(self, text: bytes):
+        raw = np.frombuffer(text, np.uint8)
+        powers, self._inverses = _powers_to(len(raw) + 1)
+        self._sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(_CODES[raw] * powers[:len(raw)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _mixed((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+
+
 def word_hashes(text: bytes, inside: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, start, end) of each word; ``inside`` says which bytes belong to words."""
     raw = np.frombuffer(text, np.uint8)
@@ -78,10 +91,7 @@ def word_hashes(text: bytes, inside: np.ndarray = SPACED) -> tuple[np.ndarray, n
     starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64), starts, ends
-    powers, inverses = _powers_to(len(raw))
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_CODES[raw] * powers[:len(raw)], out=sums[1:])
-    return _mixed((sums[ends] - sums[starts]) * inverses[starts]), starts, ends
+    return RunHashes(text)(starts, ends), starts, ends
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

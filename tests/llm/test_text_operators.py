@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,9 +172,9 @@ def test_lattice_sums_over_all_cuts():
     chances = {b" a": 0.2, b" ": 0.1, b"a": 0.2, b"b": 0.1, b"ab": 0.3, b" ab": 0.1}
     def total(text):
         return 1.0 if not text else sum(p * total(text[len(piece):]) for piece, p in chances.items() if text.startswith(piece))
-    logs = {piece: math.log(p) for piece, p in chances.items()}
-    for word in (b"a", b"ab", b"aabb", b"babaab"):
-        assert 10 ** lattice_lm.word_log10(word, logs, 3) == pytest.approx(total(b" " + word))
+    words = [b"babaab", b"a", b"ab", b"aabb", b"ab", b"bbbbbbbbb"]
+    scores = lattice_lm.Lattice(list(chances)).log10(words, np.log(list(chances.values())))
+    assert 10 ** scores == pytest.approx([total(b" " + word) for word in words])
 
 
 def test_document_scores(docs, texts, empty):
