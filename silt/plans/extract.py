@@ -162,17 +162,25 @@ def scan_keeper_day(spark: SparkSession, root: str, keeper: str, datenum: str, o
     return docs.select("userId", "recordKeeperId", "planOwnerId", F.lit(datenum).alias("datenum"), "lastUpdated")
 
 
+def _written_once(spark: SparkSession, extract: DataFrame, folder: str) -> DataFrame:
+    """``extract`` as a table in ``folder``, so that the CSV files and the caller share one computation."""
+    extract.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def participant_extract_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the extract per day and keeper and return its rows."""
-    extract = participant_extract(participants_table(spark, tables_dir))
-    write_extract(extract, output or session.work_dir(spark, "participant_extract"))
+    work = session.work_dir(spark, "participant_extract")
+    extract = _written_once(spark, participant_extract(participants_table(spark, tables_dir)), f"{work}/rows")
+    write_extract(extract, output or f"{work}/csv")
     return extract
 
 
 def participant_extract_reference_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the source-faithful extract, one CSV folder per day, and return its rows."""
-    extract = participant_extract_reference(participants_table(spark, tables_dir))
-    csv_partitioned_sink(extract, output or session.work_dir(spark, "participant_extract_reference"), ["datenum"])
+    work = session.work_dir(spark, "participant_extract_reference")
+    extract = _written_once(spark, participant_extract_reference(participants_table(spark, tables_dir)), f"{work}/rows")
+    csv_partitioned_sink(extract, output or f"{work}/csv", ["datenum"])
     return extract
 
 

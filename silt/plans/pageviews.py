@@ -196,13 +196,25 @@ def referrer_domains(pageviews: DataFrame) -> DataFrame:
 
 
 def page_transitions(pageviews: DataFrame) -> DataFrame:
-    """Counts of (page, next page) within sessions, ordered by time then event id."""
-    e = distinct_events(pageviews, ["session_id", "time", "path"])
-    w = Window.partitionBy("session_id").orderBy("time", "event_id")
-    pairs = e.select(F.col("path").alias("from_path"), F.lead("path").over(w).alias("to_path"),
-                     F.lead("event_id").over(w).alias("_next"))
-    return pairs.where(F.col("_next").isNotNull()).groupBy("from_path", "to_path").agg(
-        F.count(F.lit(1)).alias("transitions"))
+    """Counts of (page, next page) within sessions, ordered by time then event id.
+
+    Events are paired within each hour of a session; each hour's last event is then paired
+    with the first of the session's next hour.  A session of any length so is spread over
+    many tasks, and only one row an hour meets in one.
+    """
+    e = distinct_events(pageviews, ["session_id", "time", "path"]).withColumn("hour", F.floor(F.unix_seconds("time") / 3600))
+    in_hour = Window.partitionBy("session_id", "hour").orderBy("time", "event_id")
+    pairs = e.select(F.col("path").alias("from_path"), F.lead("path").over(in_hour).alias("to_path"),
+                     F.lead("event_id").over(in_hour).alias("_next"))
+    event = F.struct("time", "event_id")
+    hours = e.groupBy("session_id", "hour").agg(
+        F.min_by(F.struct("path"), event).alias("first"), F.max_by("path", event).alias("from_path"))
+    by_hour = Window.partitionBy("session_id").orderBy("hour")
+    between = hours.select("from_path", F.lead("first").over(by_hour).alias("next"))
+    counted = [pairs.where(F.col("_next").isNotNull()).select("from_path", "to_path"),
+               between.where(F.col("next").isNotNull()).select("from_path", F.col("next.path").alias("to_path"))]
+    counted = [c.groupBy("from_path", "to_path").agg(F.count(F.lit(1)).alias("n")) for c in counted]
+    return counted[0].unionByName(counted[1]).groupBy("from_path", "to_path").agg(F.sum("n").alias("transitions"))
 
 
 def savings_funnel(pageviews: DataFrame, savings: str = "/savings", increase: str = "/savings/increase") -> DataFrame:

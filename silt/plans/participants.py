@@ -186,10 +186,15 @@ def _row_fingerprint(df: DataFrame) -> Column:
 
 
 def duplicate_participant_keys(participants: DataFrame) -> DataFrame:
-    """Keys delivered more than once on a day, with their number of distinct rows."""
-    agg = participants.groupBy(*DAY_KEY).agg(
-        F.count(F.lit(1)).alias("row_count"), F.countDistinct(_row_fingerprint(participants)).alias("distinct_rows"))
-    return agg.where(F.col("row_count") > 1)
+    """Keys delivered more than once on a day, with their number of distinct rows.
+
+    Repeated keys are found from the key columns alone; only their documents are compared.
+    """
+    repeated = participants.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+    documents = participants.select(*DAY_KEY, _row_fingerprint(participants).alias("document")).alias("d")
+    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"r.{k}")) for k in DAY_KEY]
+    found = documents.join(repeated.alias("r"), same).select("d.*", "row_count")
+    return found.groupBy(*DAY_KEY, "row_count").agg(F.countDistinct("document").alias("distinct_rows"))
 
 
 def participant_quality_report(participants: DataFrame, plan_owners: DataFrame) -> DataFrame:
