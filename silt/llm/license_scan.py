@@ -5,6 +5,9 @@ the templates it looks for and half overlapping, so every notice lies whole in s
 A window and a template meet if any of several minimum hashes agrees.  Their number follows
 from the least similarity that a window around a notice can have, so that a notice is missed
 at most once in ``1 / MISSED`` times.  Every meeting is then checked on the exact shingles.
+
+Most notices only name their license.  Such wordings, and templates too short to differ from a
+notice in any shingle, are looked up word for word, at any length.
 """
 
 from __future__ import annotations
@@ -37,6 +40,66 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 SHINGLE, CONTAINED, MISSED = 5, 0.8, 1e-4
+#: Words of a template up to which the least share of its shingles is all of them.
+SHORT = 8
+
+
+def _versioned(name: str, *versions: str) -> list[str]:
+    return [f"{name}{between}{version}" for version in versions for between in (" ", " v", " v. ", " version ")]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """The names of the six licenses in all versions, and without one."""
+    words = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    spelled = {"NonCommercial": "Non-Commercial", "ShareAlike": "Share-Alike", "NoDerivatives": "NoDerivs"}
+    out = {}
+    for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        long = " ".join(words[c] for c in code.split("-"))
+        other = " ".join(spelled.get(w, w) for w in long.split())
+        full = [f"Creative Commons {name}" for name in dict.fromkeys((long, other))]
+        out[f"CC-{code}"] = [f"{name} {end}" for name in (*full, f"CC {code}") for end in ("License", "International License")]
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            out[f"CC-{code}-{version}"] = [w for name in (*full, f"CC {code}") for w in (
+                f"{name} {version}", f"{name} {version} License", f"{name} {version} International License",
+                f"{name} {version} Unported License", f"{name} License {version}")]
+    return out
+
+
+#: Names that are a notice wherever they stand.
+NAMES = _creative_commons() | {
+    "AGPL-3.0": [*_versioned("GNU Affero General Public License", "3", "3.0"), *_versioned("AGPL", "3", "3.0"), "AGPLv3"],
+    "AGPL-notice": ["GNU Affero General Public License", "GNU AGPL"],
+    "All-rights-reserved": ["All rights reserved"],
+    "Apache-2.0": [*_versioned("Apache License", "2", "2.0"), *_versioned("Apache Software License", "2", "2.0")],
+    "Artistic-2.0": _versioned("Artistic License", "2.0"),
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 License", "Creative Commons Zero"],
+    "EPL-1.0": _versioned("Eclipse Public License", "1.0"),
+    "EPL-2.0": _versioned("Eclipse Public License", "2.0"),
+    "GFDL": ["GNU Free Documentation License"],
+    "GPL-2.0": [*_versioned("GNU General Public License", "2", "2.0"), *_versioned("GPL", "2", "2.0"), "GPLv2"],
+    "GPL-3.0": [*_versioned("GNU General Public License", "3", "3.0"), *_versioned("GPL", "3", "3.0"), "GPLv3"],
+    "GPL-notice": ["GNU General Public License", "GNU GPL"],
+    "ISC": ["ISC License"],
+    "LGPL-2.1": [*_versioned("GNU Lesser General Public License", "2.1"), *_versioned("LGPL", "2.1"), "LGPLv2.1"],
+    "LGPL-3.0": [*_versioned("GNU Lesser General Public License", "3", "3.0"), *_versioned("LGPL", "3", "3.0"), "LGPLv3"],
+    "LGPL-notice": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"],
+    "MIT": ["MIT License", "MIT licensed"],
+    "MPL-2.0": [*_versioned("Mozilla Public License", "2.0"), *_versioned("MPL", "2.0")],
+    "Public-domain": ["released into the public domain", "dedicated to the public domain"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License"],
+}
+#: Short names that are a notice only in one of the phrases of ``GRANTS``.
+SHORT_NAMES = {"Apache-2.0": "Apache 2.0", "BSD": "BSD", "CC0-1.0": "CC0", "ISC": "ISC", "MIT": "MIT", "Unlicense": "Unlicense", "Zlib": "Zlib"}
+GRANTS = ("licensed under {}", "licensed under the {}", "released under {}", "released under the {}", "distributed under {}",
+          "distributed under the {}", "available under {}", "available under the {}", "{} License", "License: {}",
+          "SPDX-License-Identifier: {}")
+WORDINGS = [(name, wording) for name, wordings in NAMES.items() for wording in wordings] + [
+    (name, grant.format(short)) for name, short in SHORT_NAMES.items() for grant in GRANTS]
 #: Shingles in the smallest block, and in the part of a text that is hashed at a time.
 BLOCK, PART = 4, 1 << 15
 
@@ -67,8 +130,8 @@ def _prepared(templates: dict[str, str]) -> list[_Template]:
     out = []
     for name, text in templates.items():
         words = word_hashes(text.encode(), ALPHANUMERIC)[0]
-        if len(words) < SHINGLE:
-            raise ValueError(f"template {name} has fewer than {SHINGLE} words")
+        if len(words) <= SHORT:
+            continue
         shingles = np.unique(shingle_hashes(words, SHINGLE))
         block = BLOCK
         while block < len(shingles):
@@ -77,6 +140,49 @@ def _prepared(templates: dict[str, str]) -> list[_Template]:
     return sorted(out, key=lambda t: t.block)
 
 
+@dataclass(frozen=True)
+class _Wordings:
+    """Whole wordings by the hashes of their words, and a table of the word pairs that they begin with."""
+    licenses: dict[bytes, str]
+    sizes: list[int]
+    begins: np.ndarray
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of each word with the next one."""
+    return ((words + np.append(words[1:], np.uint64(0)) * np.uint64(3)) >> np.uint64(48)).astype(np.uint16)
+
+
+def _looked_up(wordings: list[tuple[str, str]]) -> _Wordings:
+    licenses, begins = {}, np.zeros(1 << 16, bool)
+    for name, text in wordings:
+        words = word_hashes(text.encode(), ALPHANUMERIC)[0]
+        if not len(words):
+            raise ValueError(f"template {name} has no words")
+        licenses[words.tobytes()] = name
+        if len(words) > 1:
+            begins[_pairs(words)[0]] = True
+    return _Wordings(licenses, sorted({len(key) // 8 for key in licenses}, reverse=True), begins)
+
+
+def _named(words: np.ndarray, known: _Wordings) -> list[tuple[int, int, str, float]]:
+    """Like :func:`_found`, for whole wordings; one that lies within a longer one does not count."""
+    starts = known.begins[_pairs(words)]
+    for key in known.licenses:
+        if len(key) == 8:
+            starts |= words == np.frombuffer(key, np.uint64)
+    places, reach = [], -1
+    for at in np.flatnonzero(starts).tolist():
+        for size in known.sizes:
+            run = words[at:at + size]
+            name = known.licenses.get(run.tobytes())
+            if name and at + len(run) - 1 > reach:
+                reach = at + len(run) - 1
+                places.append((at, reach, name, 1.0))
+                break
+    return places
+
+
 def _meetings(shingles: np.ndarray, templates: list[_Template]):
     """(template, first, last) shingle places of the windows that share a minimum hash with a template."""
     size = BLOCK
@@ -95,8 +201,10 @@ def _meetings(shingles: np.ndarray, templates: list[_Template]):
 
 
 def _found(shingles: np.ndarray, templates: list[_Template]) -> list[tuple[int, int, str, float]]:
-    """(first word, last word, template, share of its shingles) of every notice, overlaps of one template joined."""
-    spans: dict[str, list] = {}
+    """(first word, last word, license, share of the template's shingles) of every place that holds a template."""
+    places = []
+    if not templates:
+        return places
     overlap = 3 * templates[-1].block
     for at in range(0, len(shingles), PART):
         part = shingles[at:at + PART + overlap]
@@ -105,8 +213,15 @@ def _found(shingles: np.ndarray, templates: list[_Template]) -> list[tuple[int,
             there = np.flatnonzero(np.isin(window, template.shingles))
             share = len(np.unique(window[there])) / len(template.shingles)
             if share >= CONTAINED:
-                spans.setdefault(template.name, []).append(
-                    (at + first + int(there[0]), at + first + int(there[-1]) + SHINGLE - 1, share))
+                places.append((at + first + int(there[0]), at + first + int(there[-1]) + SHINGLE - 1, template.name, share))
+    return places
+
+
+def _joined(found: list[tuple[int, int, str, float]]) -> list[tuple[int, int, str, float]]:
+    """``found`` in the order of the text, overlaps of one license joined."""
+    spans: dict[str, list] = {}
+    for first, last, name, share in found:
+        spans.setdefault(name, []).append((first, last, share))
     out = []
     for name, places in spans.items():
         start, end, share = None, -1, 0.0
@@ -120,14 +235,15 @@ def _found(shingles: np.ndarray, templates: list[_Template]) -> list[tuple[int,
     return sorted(out)
 
 
-def _scan(batches, templates: list[_Template]):
+def _scan(batches, templates: list[_Template], wordings: _Wordings):
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
             words, starts, ends = word_hashes(text, ALPHANUMERIC)
-            if len(words) < SHINGLE:
-                continue
-            for first, last, name, share in _found(shingle_hashes(words, SHINGLE), templates):
+            found = _named(words, wordings)
+            if len(words) >= SHINGLE:
+                found += _found(shingle_hashes(words, SHINGLE), templates)
+            for first, last, name, share in _joined(found):
                 start = len(text[:starts[first]].decode())
                 rows.append((doc_id, name, start, start + len(text[starts[first]:ends[last]].decode()), share))
         kinds = (batch.schema.field(0).type, pa.string(), pa.int64(), pa.int64(), pa.float64())
@@ -136,16 +252,19 @@ def _scan(batches, templates: list[_Template]):
                                          names=["doc_id", "license", "start", "end", "contained"])
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
+                  wordings: list[tuple[str, str]] = WORDINGS) -> DataFrame:
     """One row for each notice in ``docs`` (doc_id, text): doc_id, license, start, end, contained.
 
     ``start`` and ``end`` (exclusive) count code points; ``contained`` is the share of the
-    template's five-word shingles that the place holds, 0.8 at least.  Notices of one license
-    that touch are one row.  Null, empty and very short texts have no rows; repeated rows
-    give repeated results.
+    template's five-word shingles that the place holds, 0.8 at least.  The (license, text) pairs
+    of ``wordings`` and short templates are found as they are, whatever stands around them, with
+    a share of 1.  Notices of one license that overlap are one row.  Null and empty texts have no
+    rows; repeated rows give repeated results.
     """
     texts = docs.select("doc_id", "text")
-    return texts.mapInArrow(partial(_scan, templates=_prepared(templates)),
+    short = [(name, text) for name, text in templates.items() if len(word_hashes(text.encode(), ALPHANUMERIC)[0]) <= SHORT]
+    return texts.mapInArrow(partial(_scan, templates=_prepared(templates), wordings=_looked_up([*wordings, *short])),
                             f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, license string, start long, end long, contained double")
 
 

@@ -168,6 +168,23 @@ def test_licenses(spark, texts, empty):
     assert license_scan.find_licenses(empty).count() == 0
 
 
+def test_licenses_in_usual_wordings(spark, texts):
+    notices = {
+        "This project is licensed under the MIT License": "MIT",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Released under the Apache License, Version 2.0": "Apache-2.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "Shared under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
+        "You may use it under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "All rights reserved.": "All-rights-reserved"}
+    rows = [(k, f"{texts[k]}\n{notice}\n{texts[k + 1]}") for k, notice in enumerate(notices)] + [(100 + k, n) for k, n in enumerate(notices)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(at + k, name) for at in (0, 100) for k, name in enumerate(notices.values())]
+    own = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {"mine": "rights reserved"}, []).collect()
+    assert [(r.doc_id, r.license) for r in own] == [(7, "mine"), (107, "mine")]
+
+
 def test_lattice_sums_over_all_cuts():
     chances = {b" a": 0.2, b" ": 0.1, b"a": 0.2, b"b": 0.1, b"ab": 0.3, b" ab": 0.1}
     def total(text):
