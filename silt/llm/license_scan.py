@@ -32,6 +32,10 @@ TEMPLATES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the "
                   "GNU General Public License as published by the Free Software Foundation",
+    "AGPL-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                   "GNU Affero General Public License as published by the Free Software Foundation",
+    "LGPL-notice": "This library is free software; you can redistribute it and/or modify it under the terms of the "
+                   "GNU Lesser General Public License as published by the Free Software Foundation",
     "MIT": "Released under the MIT License",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files (the \"Software\"), to deal in the Software without restriction",
@@ -108,6 +112,7 @@ BLOCK, PART = 4, 1 << 15
 class _Template:
     name: str
     shingles: np.ndarray
+    order: np.ndarray
     block: int
     minima: np.ndarray
 
@@ -132,11 +137,11 @@ def _prepared(templates: dict[str, str]) -> list[_Template]:
         words = word_hashes(text.encode(), ALPHANUMERIC)[0]
         if len(words) <= SHORT:
             continue
-        shingles = np.unique(shingle_hashes(words, SHINGLE))
+        shingles, order = np.unique(shingle_hashes(words, SHINGLE), return_index=True)
         block = BLOCK
         while block < len(shingles):
             block *= 2
-        out.append(_Template(name, shingles, block, _hashes(shingles, bands(len(shingles), block)).min(axis=1)))
+        out.append(_Template(name, shingles, order, block, _hashes(shingles, bands(len(shingles), block)).min(axis=1)))
     return sorted(out, key=lambda t: t.block)
 
 
@@ -200,6 +205,22 @@ def _meetings(shingles: np.ndarray, templates: list[_Template]):
             yield template, max(0, block - 1) * size, (block + 2) * size
 
 
+def _copies(window: np.ndarray, template: _Template) -> list[tuple[int, int, float]]:
+    """(first shingle, last shingle, share) of each copy of a template in a window.
+
+    A copy ends where the template's shingles start over.  If no copy holds enough of them by
+    itself, as when passages changed places, the window counts as one.
+    """
+    there = np.flatnonzero(np.isin(window, template.shingles))
+    least = CONTAINED * len(template.shingles)
+    if len(there) < least:
+        return []
+    order = template.order[np.searchsorted(template.shingles, window[there])]
+    copies = [c for c in np.split(there, np.flatnonzero(np.diff(order) <= 0) + 1) if len(c) >= least]
+    held = [(c, len(np.unique(window[c]))) for c in copies or [there]]
+    return [(int(c[0]), int(c[-1]), n / len(template.shingles)) for c, n in held if n >= least]
+
+
 def _found(shingles: np.ndarray, templates: list[_Template]) -> list[tuple[int, int, str, float]]:
     """(first word, last word, license, share of the template's shingles) of every place that holds a template."""
     places = []
@@ -209,14 +230,30 @@ def _found(shingles: np.ndarray, templates: list[_Template]) -> list[tuple[int,
     for at in range(0, len(shingles), PART):
         part = shingles[at:at + PART + overlap]
         for template, first, last in _meetings(part, templates):
-            window = part[first:last]
-            there = np.flatnonzero(np.isin(window, template.shingles))
-            share = len(np.unique(window[there])) / len(template.shingles)
-            if share >= CONTAINED:
-                places.append((at + first + int(there[0]), at + first + int(there[-1]) + SHINGLE - 1, template.name, share))
+            for a, b, share in _copies(part[first:last], template):
+                places.append((at + first + a, at + first + b + SHINGLE - 1, template.name, share))
     return places
 
 
+def _closest(found: list[tuple[int, int, str, float]], words: int) -> list[tuple[int, int, str, float]]:
+    """``found`` without places that other licenses explain better.
+
+    Notices of related licenses differ in a word or two, so one text can hold enough of several.
+    A place is left out if a third of its words belong to others that are held more fully.
+    """
+    if len({name for _, _, name, _ in found}) < 2:
+        return found
+    numbers = {name: k for k, name in enumerate(dict.fromkeys(name for _, _, name, _ in found), 1)}
+    owner, out = np.zeros(words, np.int32), []
+    for place in sorted(found, key=lambda p: (-p[3], p[0] - p[1], p[0])):
+        first, last, name, _ = place
+        own = owner[first:last + 1]
+        if 3 * np.count_nonzero((own != 0) & (own != numbers[name])) < len(own):
+            own[own == 0] = numbers[name]
+            out.append(place)
+    return out
+
+
 def _joined(found: list[tuple[int, int, str, float]]) -> list[tuple[int, int, str, float]]:
     """``found`` in the order of the text, overlaps of one license joined."""
     spans: dict[str, list] = {}
@@ -243,7 +280,7 @@ def _scan(batches, templates: list[_Template], wordings: _Wordings):
             found = _named(words, wordings)
             if len(words) >= SHINGLE:
                 found += _found(shingle_hashes(words, SHINGLE), templates)
-            for first, last, name, share in _joined(found):
+            for first, last, name, share in _joined(_closest(found, len(words))):
                 start = len(text[:starts[first]].decode())
                 rows.append((doc_id, name, start, start + len(text[starts[first]:ends[last]].decode()), share))
         kinds = (batch.schema.field(0).type, pa.string(), pa.int64(), pa.int64(), pa.float64())
@@ -259,8 +296,9 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     ``start`` and ``end`` (exclusive) count code points; ``contained`` is the share of the
     template's five-word shingles that the place holds, 0.8 at least.  The (license, text) pairs
     of ``wordings`` and short templates are found as they are, whatever stands around them, with
-    a share of 1.  Notices of one license that overlap are one row.  Null and empty texts have no
-    rows; repeated rows give repeated results.
+    a share of 1.  Notices of one license that overlap are one row; of different licenses in one
+    place, the one held most fully counts.  Null and empty texts have no rows; repeated rows give
+    repeated results.
     """
     texts = docs.select("doc_id", "text")
     short = [(name, text) for name, text in templates.items() if len(word_hashes(text.encode(), ALPHANUMERIC)[0]) <= SHORT]

@@ -185,6 +185,17 @@ def test_licenses_in_usual_wordings(spark, texts):
     assert [(r.doc_id, r.license) for r in own] == [(7, "mine"), (107, "mine")]
 
 
+def test_related_licenses_are_told_apart(spark, texts):
+    gpl, agpl, lgpl = (license_scan.TEMPLATES[f"{name}-notice"] for name in ("GPL", "AGPL", "LGPL"))
+    cases = [(gpl, ["GPL-notice"]), (agpl, ["AGPL-notice"]), (lgpl, ["LGPL-notice"]),
+             (lgpl.replace("library", "program"), ["LGPL-notice"]),
+             (f"{agpl}. {gpl}.", ["AGPL-notice", "GPL-notice"]), (f"{gpl}. {lgpl}.", ["GPL-notice", "LGPL-notice"]),
+             ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"])]
+    rows = [(k, f"{texts[k]}\n{text}\n{texts[k + 1]}") for k, (text, _) in enumerate(cases)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (_, names) in enumerate(cases) for name in names]
+
+
 def test_lattice_sums_over_all_cuts():
     chances = {b" a": 0.2, b" ": 0.1, b"a": 0.2, b"b": 0.1, b"ab": 0.3, b" ab": 0.1}
     def total(text):
