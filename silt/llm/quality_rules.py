@@ -25,7 +25,7 @@ FEW = 32
 
 
 #: What :func:`with_measures` can measure.
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
 
 
 def with_measures(docs: DataFrame, wanted: Collection[str] = MEASURES, split: bool = False) -> DataFrame:
@@ -34,8 +34,8 @@ def with_measures(docs: DataFrame, wanted: Collection[str] = MEASURES, split: bo
     Columns of ``docs`` that have a measure's name are replaced.  With ``split``, the column
     ``_words`` already holds the text's words, and stays.
 
-    n_words, word_chars, n_symbols, n_dup_lines (lines with a word, equal to an earlier line),
-    n_repeat_words (words in three-word windows found twice or more) and n_capitals.
+    n_words, word_chars, n_symbols, n_lines (lines with a word), n_dup_lines (those equal to an
+    earlier line), n_repeat_words (words in three-word windows found twice or more) and n_capitals.
     """
     def without(chars: str) -> Column:
         return F.char_length("_text") - F.char_length(F.translate("_text", chars, ""))
@@ -58,6 +58,7 @@ def with_measures(docs: DataFrame, wanted: Collection[str] = MEASURES, split: bo
         "n_words": F.size("_words"),
         "word_chars": F.char_length(F.array_join("_words", "")),
         "n_symbols": without("#*$%&|<>"),
+        "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)),
         "n_capitals": without(UPPER)}
@@ -77,7 +78,7 @@ RULES = {
     "repetitive": "100 * n_repeat_words > 50 * n_words",
     "symbols": "100 * n_symbols > 20 * n_words",
     "capitals": "100 * n_capitals > 50 * word_chars",
-    "repeated_lines": "100 * n_dup_lines > 40 * n_words",
+    "repeated_lines": "100 * n_dup_lines > 40 * n_lines",
     "long_words": "word_chars > 15 * n_words",
 }
 

@@ -102,6 +102,16 @@ def test_quality_measures(docs, texts, empty):
     assert quality_rules.apply_rules(empty).count() == 0
 
 
+def test_repeated_lines_are_a_share_of_the_lines(spark):
+    def text(repeated):
+        own = [" ".join(f"w{i}x{j}" for j in range(10)) for i in range(100 - repeated)]
+        return "\n".join(own + ["one line of ten words that stands here many times"] * repeated)
+    rows = spark.createDataFrame([(45, text(45)), (41, text(41)), (40, text(40))], "doc_id long, text string")
+    judged = {r.doc_id: (r.n_lines, r.n_dup_lines, r.kept) for r in quality_rules.apply_rules(rows).collect()}
+    assert judged == {45: (100, 44, False), 41: (100, 40, True), 40: (100, 39, True)}
+    assert {r.doc_id for r in quality_rules.passing(rows).collect()} == {40, 41}
+
+
 def test_decontamination(spark, docs, texts, empty):
     passage = " ".join(texts[2].split()[10:30]).upper()
     items = spark.createDataFrame([(1, passage), (2, "two words"), (3, None), (4, "not in there at all")], "item_id long, text string")
