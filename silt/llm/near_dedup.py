@@ -124,7 +124,9 @@ def _clusters(classes: DataFrame, percent: float) -> DataFrame:
     lists = classes.select("id", "n", F.explode(F.slice("vals", 1, LISTED)).alias("v"))
     met = lists.groupBy("v").agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("first")).where("times > 1")
     retained = F.least("n", F.lit(LISTED))
-    needed = F.when(F.col("n") <= LISTED, F.ceil(F.col("n") * percent / 100)).otherwise(SHARED)
+    # A small set is listed whole, but its largest partner may leave out as many values as it has beyond LISTED.
+    unlisted = F.greatest(F.lit(0), F.floor(F.col("n") * 100 / percent) - LISTED)
+    needed = F.when(F.col("n") <= LISTED, F.least(F.ceil(F.col("n") * percent / 100), F.col("n") - unlisted)).otherwise(SHARED)
     of_class = Window.partitionBy("id")
     ranked = (lists.join(met, "v")
               .withColumn("alone", retained - F.count(F.lit(1)).over(of_class))

@@ -62,6 +62,18 @@ def test_near_duplicates(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_small_sets_meet_larger_ones(spark):
+    rows = []
+    for k in range(400):
+        words = [f"w{k}x{i}" for i in range(34)]
+        rows += [(2 * k, " ".join(words[:27])), (2 * k + 1, " ".join(words[:(32, 33, 34)[k % 3]]))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=4).collect()
+    similar = {29: True, 30: True, 31: False}
+    larger = [r for r in found if r.doc_id % 2]
+    assert {r.n_shingles for r in larger} == set(similar)
+    assert [r.doc_id for r in larger if (r.component_id == r.doc_id - 1) != similar[r.n_shingles]] == []
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark, texts):
     rows = [(1, texts[1]), (1, texts[1]), (1, texts[2]), (2, texts[1] + " more"), (3, texts[2]), (None, texts[1]),
             (None, texts[3]), (None, texts[3]), (4, None), (5, "")]
