@@ -39,3 +39,8 @@ def sync_id_from_key(key, folder: str = "manifests/", suffix: str = ".json") ->
 def sync_number(sync_id) -> Column:
     """The digits after ``sync_`` as a number, for ordering syncs; null when absent."""
     return F.regexp_extract(_col(sync_id), r"^sync_([0-9]+)$", 1).try_cast("bigint")
+
+
+def plain_path(path) -> Column:
+    """A file's path as the file system shows it; ``_metadata.file_path`` escapes spaces and signs."""
+    return F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))

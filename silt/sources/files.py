@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +23,33 @@ def matches(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(place))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of ``path``, as it begins the paths of the files below it."""
+    place, system = _file_system(spark, path)
+    return system.makeQualified(place).toString().rstrip("/")
+
+
+def place_folders(spark: SparkSession, staged: str, root: str, levels: int, plain: int, resume: bool = False) -> None:
+    """Move the partition folders of a finished write from ``staged`` to ``root``.
+
+    Folders lie ``levels`` deep, as ``name=value``; the first ``plain`` levels keep their values
+    only.  Each folder arrives whole or not at all.  One that is there already is an error, or
+    stays as it is with ``resume``, for runs that repeat an interrupted one.
+    """
+    pattern, system = _file_system(spark, "/".join([staged, *["*=*"] * levels]))
+    for found in system.globStatus(pattern) or []:
+        names = found.getPath().toString().split("/")[-levels:]
+        names = [unquote(name.split("=", 1)[1]) if k < plain else name for k, name in enumerate(names)]
+        target, _ = _file_system(spark, "/".join([root, *names]))
+        if system.exists(target):
+            if not resume:
+                raise FileExistsError(f"{target} holds earlier rows")
+            continue
+        system.mkdirs(target.getParent())
+        if not system.rename(found.getPath(), target):
+            raise OSError(f"could not move {found.getPath()} to {target}")
+
+
 def _latest_version(spark: SparkSession, table: str) -> int:
     place, system = _file_system(spark, f"{table.rstrip('/')}/version=*/_SUCCESS")
     return max((int(found.getPath().getParent().getName().split("=")[1]) for found in system.globStatus(place) or []), default=0)

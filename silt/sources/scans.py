@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silt.functions.paths import sync_id_from_key
-from silt.sources.files import matches
-from silt.sources.schemas import PARTICIPANT_DOCUMENT
-from silt.sources.schemas import MANIFEST
+from silt.sources.files import matches, qualified
+from silt.sources.schemas import MANIFEST, PARTICIPANT_DOCUMENT
 
 
 def json_scan(spark: SparkSession, paths, schema: T.StructType | None = None) -> DataFrame:
@@ -44,37 +43,28 @@ def catalog_scan(spark: SparkSession, table: str, db: str | None = None) -> Data
     return spark.table(f"{db}.{table}" if db else table)
 
 
+def key_below(root: str, path="path") -> Column:
+    """A file's key: its path without the folder ``root``, given in full."""
+    return F.substring(path, len(root) + 2, 1 << 30)
+
+
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Files below ``root`` with modification time and size, without reading contents.
 
     Keys are relative to ``root``.  Like any Hadoop listing it skips names starting
     with ``_`` or ``.`` and shows no folder markers.
     """
-    base = root.rstrip("/") + "/"
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-              .select("path", "modificationTime", "length"))
-    return listed.select(
-        F.regexp_replace(F.col("path"), r"^.*?" + _quote_tail(base), "").alias("key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-    )
-
-
-def _quote_tail(base: str) -> str:
-    import re
-    tail = base.split("://", 1)[-1].lstrip("/")
-    return re.escape(tail)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return listed.select(key_below(qualified(spark, root)).alias("key"), F.col("modificationTime").alias("modified_at"),
+                         F.col("length").alias("size_bytes"))
 
 
 def manifest_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Each ``<root>/*.json`` manifest as one document, with its key and modification time."""
+    """Each ``<root>/*.json`` manifest, read as one whole JSON document, with its key and modification time."""
     docs = (spark.read.schema(MANIFEST).option("multiLine", "true").json(f"{root.rstrip('/')}/*.json")
-            .select("tables", F.col("_metadata.file_name").alias("file_name"),
+            .select("tables", F.concat(F.lit("manifests/"), "_metadata.file_name").alias("manifest_key"),
                     F.col("_metadata.file_modification_time").alias("modified_at")))
-    return docs.select(
-        F.concat(F.lit("manifests/"), F.col("file_name")).alias("manifest_key"),
-        sync_id_from_key(F.concat(F.lit("manifests/"), F.col("file_name"))).alias("sync_id"),
-        "modified_at", "tables")
+    return docs.select("manifest_key", sync_id_from_key("manifest_key").alias("sync_id"), "modified_at", "tables")
 
 
 def schema_merge_scan(frames: list[DataFrame]) -> DataFrame:
