@@ -133,27 +133,22 @@ def participant_extract_reference(participants: DataFrame, tier: str = "ma", obj
 
 
 def write_extract(extract: DataFrame, path: str) -> None:
-    """CSV with header, one folder per ``datenum=<d>/recordkeeperid=<rk>/``.
-
-    The folder carries the day and keeper; each file holds the other columns in order.
-    """
-    out = extract.withColumnRenamed("recordKeeperId", "recordkeeperid")
-    csv_partitioned_sink(out, path, ["datenum", "recordkeeperid"])
+    """CSV with header, one folder per ``datenum=<d>/recordkeeperid=<rk>/``, all columns after datenum in order."""
+    with session.case_sensitive_names(extract.sparkSession):
+        csv_partitioned_sink(extract.withColumn("recordkeeperid", F.col("recordKeeperId")), path, ["datenum", "recordkeeperid"])
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read written extract folders back, partition values kept as text."""
-    body = [(n, t) for n, t in EXTRACT_COLUMNS if n != "recordKeeperId"]
-    ddl = ", ".join(f"`{n}` {t}" for n, t in body) + ", datenum string, recordkeeperid string"
-    return spark.read.schema(ddl).options(**CSV_OPTIONS).csv(path)
+    """Read written extract folders back; the keeper comes from the files, the day from their folder."""
+    ddl = ", ".join(f"`{n}` {t}" for n, t in EXTRACT_COLUMNS)
+    rows = spark.read.schema(ddl).options(**CSV_OPTIONS).option("recursiveFileLookup", "true").csv(path)
+    return rows.select(F.regexp_extract("_metadata.file_path", "/datenum=([^/]*)/", 1).alias("datenum"), *rows.columns)
 
 
 def extract_by_day(spark: SparkSession, extract: DataFrame, path: str) -> DataFrame:
     """Write the extract per day and keeper, and report rows written per folder."""
     write_extract(extract, path)
-    back = read_extract(spark, path)
-    return back.groupBy("datenum", F.col("recordkeeperid").alias("recordKeeperId")).agg(
-        F.count(F.lit(1)).alias("rows_written"))
+    return read_extract(spark, path).groupBy("datenum", "recordKeeperId").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
 def scan_keeper_day(spark: SparkSession, root: str, keeper: str, datenum: str, owner_prefix: str | None = None) -> DataFrame:

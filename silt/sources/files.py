@@ -29,18 +29,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(place).toString().rstrip("/")
 
 
-def place_folders(spark: SparkSession, staged: str, root: str, levels: int, plain: int, resume: bool = False) -> None:
+def place_folders(spark: SparkSession, staged: str, root: str, names: list[str | None], resume: bool = False) -> None:
     """Move the partition folders of a finished write from ``staged`` to ``root``.
 
-    Folders lie ``levels`` deep, as ``name=value``; the first ``plain`` levels keep their values
-    only.  Each folder arrives whole or not at all.  One that is there already is an error, or
-    stays as it is with ``resume``, for runs that repeat an interrupted one.
+    ``names`` gives the new name of each partition column, or None where the folder shall be
+    called by its value only.  Each folder arrives whole or not at all.  One that is there already
+    is an error, or stays as it is with ``resume``, for runs that repeat an interrupted one.
     """
-    pattern, system = _file_system(spark, "/".join([staged, *["*=*"] * levels]))
+    pattern, system = _file_system(spark, "/".join([staged, *["*=*"] * len(names)]))
     for found in system.globStatus(pattern) or []:
-        names = found.getPath().toString().split("/")[-levels:]
-        names = [unquote(name.split("=", 1)[1]) if k < plain else name for k, name in enumerate(names)]
-        target, _ = _file_system(spark, "/".join([root, *names]))
+        values = [folder.split("=", 1)[1] for folder in found.getPath().toString().split("/")[-len(names):]]
+        folders = [unquote(value) if name is None else f"{name}={value}" for name, value in zip(names, values)]
+        target, _ = _file_system(spark, "/".join([root, *folders]))
         if system.exists(target):
             if not resume:
                 raise FileExistsError(f"{target} holds earlier rows")
@@ -50,6 +50,12 @@ def place_folders(spark: SparkSession, staged: str, root: str, levels: int, plai
             raise OSError(f"could not move {found.getPath()} to {target}")
 
 
+def discard(spark: SparkSession, made: str) -> None:
+    """Remove a folder that the calling job made for its own use."""
+    place, system = _file_system(spark, made)
+    system.delete(place, True)
+
+
 def _latest_version(spark: SparkSession, table: str) -> int:
     place, system = _file_system(spark, f"{table.rstrip('/')}/version=*/_SUCCESS")
     return max((int(found.getPath().getParent().getName().split("=")[1]) for found in system.globStatus(place) or []), default=0)

@@ -107,7 +107,11 @@ def test_by_day_layout(spark, tdir, tmp_path):
     report = ex.extract_by_day(spark, extract, str(tmp_path / "out"))
     days = [d for d in os.listdir(tmp_path / "out") if d.startswith("datenum=")]
     assert days and all(k.startswith("recordkeeperid=") for k in os.listdir(tmp_path / "out" / days[0]))
-    back = ex.read_extract(spark, str(tmp_path / "out")).withColumnRenamed("recordkeeperid", "recordKeeperId")
+    folder = tmp_path / "out" / days[0] / sorted(os.listdir(tmp_path / "out" / days[0]))[-1]
+    header, first = next(f for f in folder.iterdir() if f.suffix == ".csv").read_text().splitlines()[:2]
+    assert header.split(",") == [n for n, _ in ex.EXTRACT_COLUMNS]
+    assert f"recordkeeperid={first.split(',')[1]}" == folder.name
+    back = ex.read_extract(spark, str(tmp_path / "out"))
     cols = [n for n, _ in ex.OUTPUT_COLUMNS]
     assert back.select(*cols).exceptAll(extract.select(*cols)).count() == 0
     assert extract.select(*cols).exceptAll(back.select(*cols)).count() == 0
