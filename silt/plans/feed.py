@@ -28,55 +28,60 @@ def trimmed(line) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object.
 
-    The parser stops after the first value, so the text is read as the only element of a list:
-    joined objects and text behind the object then fail.
+    The parser stops after the first value and ignores what follows.  As the only element of a
+    list and as the only member of an object, the text must end where the value does.
     """
-    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(v, "$[1]", "variant").isNull()
-    return F.coalesce(text.startswith("{") & text.endswith("}") & (variant_type(v, "$[0]").startswith("OBJECT")) & alone, F.lit(False))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & member.isNotNull()
+    return F.coalesce(text.startswith("{") & text.endswith("}") & variant_type(listed, "$[0]").startswith("OBJECT") & alone, F.lit(False))
 
 
 def _string_member(v: Column, name: str) -> Column:
     return F.when(variant_type(v, f"$.{name}") == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
 
 
-def parse_lines(feed: DataFrame) -> DataFrame:
-    """Per line: status (parsed or quarantined), keys, age and total payout."""
-    t = trimmed("line")
-    v = F.try_parse_json(t)
-    ok = is_json_object(t)
+def scan_lines(feed: DataFrame) -> DataFrame:
+    """Per line: status (parsed or quarantined), keys, age and total payout, and either the whole
+    ``record`` in the declared schema or the quarantined ``line``."""
+    # A member name may occur twice in an object; one of its values counts.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    lines = feed.select("file_key", "line_no", "line", trimmed("line").alias("text"))
+    judged = lines.select("*", F.when(is_json_object(F.col("text")), F.try_parse_json("text")).alias("v"))
+    v = F.col("v")
     accounts = F.try_variant_get(v, "$.accounts", "map<string, variant>")
     payouts = F.transform(F.map_values(accounts), lambda a: F.try_variant_get(a, "$.payoutAmount", "double"))
     total = F.aggregate(payouts, F.lit(None).cast("double"),
                         lambda acc, p: F.when(p.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + p))
     age = F.when(is_integer_type(variant_type(v, "$.age")), F.try_variant_get(v, "$.age", "bigint"))
-    fields = {
-        "userId": _string_member(v, "userId"), "recordKeeperId": _string_member(v, "recordKeeperId"),
-        "planOwnerId": _string_member(v, "planOwnerId"), "age": age, "payout_total": total,
-    }
-    return feed.select(
-        "file_key", "line_no", F.when(ok, "parsed").otherwise("quarantined").alias("status"),
-        *[F.when(ok, c).alias(n) for n, c in fields.items()])
+    return judged.select(
+        "file_key", "line_no", F.when(v.isNotNull(), "parsed").otherwise("quarantined").alias("status"),
+        *[_string_member(v, name).alias(name) for name in ("userId", "recordKeeperId", "planOwnerId")],
+        age.alias("age"), total.alias("payout_total"),
+        F.when(v.isNotNull(), F.from_json("text", PARTICIPANT_DOCUMENT)).alias("record"),
+        F.when(v.isNull(), F.col("line")).alias("line"))
+
+
+def parse_lines(feed: DataFrame) -> DataFrame:
+    """The report of :func:`scan_lines`: status, keys, age and total payout of each line."""
+    return scan_lines(feed).select(*SCAN_COLUMNS)
 
 
-def parsed_records(feed: DataFrame) -> DataFrame:
-    """Parseable lines as declared-schema documents, with their file and line number."""
-    t = trimmed("line")
-    return feed.where(is_json_object(t)).select(
-        "file_key", "line_no", F.from_json(t, PARTICIPANT_DOCUMENT).alias("doc")).select("file_key", "line_no", "doc.*")
+def parsed_records(scanned: DataFrame) -> DataFrame:
+    """Of scanned lines, the parsed ones as declared-schema documents, with their file and line number."""
+    return scanned.where("status = 'parsed'").select("file_key", "line_no", "record.*")
 
 
-def quarantined_lines(feed: DataFrame) -> DataFrame:
-    return feed.where(~is_json_object(trimmed("line"))).select("file_key", "line_no", "line")
+def quarantined_lines(scanned: DataFrame) -> DataFrame:
+    """Of scanned lines, the quarantined ones as they came."""
+    return scanned.where("status = 'quarantined'").select("file_key", "line_no", "line")
 
 
 def participant_feed_scan_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write parsed records and quarantined lines as tables; return the per-line report."""
-    feed = read_table(spark, tables_dir, "participant_feed")
+    """Parse every line once into a table with a folder per status; return its report columns."""
     output = output or session.work_dir(spark, "participant_feed_scan")
-    parsed_records(feed).write.mode("overwrite").parquet(f"{output}/records")
-    quarantined_lines(feed).write.mode("overwrite").parquet(f"{output}/quarantine")
-    return parse_lines(feed)
+    scan_lines(read_table(spark, tables_dir, "participant_feed")).write.mode("overwrite").partitionBy("status").parquet(output)
+    return spark.read.parquet(output).select(*SCAN_COLUMNS)
 
 
 #: Per-line parse report.

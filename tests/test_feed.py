@@ -1,7 +1,5 @@
 """Line parsing and quarantine of landed participant JSON."""
 
-from pyspark.sql import functions as F
-
 from silt.plans import feed
 from tests.conftest import assert_same_rows
 
@@ -32,14 +30,17 @@ def test_line_cases(spark):
         6: ("quarantined", None, None, None, None),
         7: ("quarantined", None, None, None, None),
     }
-    recs = feed.parsed_records(df).collect()
+    recs = feed.parsed_records(feed.scan_lines(df)).collect()
     assert sorted(r.line_no for r in recs) == [1, 2, 5]
-    assert [r.line_no for r in feed.quarantined_lines(df).collect()] == [3, 4, 6, 7]
+    assert [r.line_no for r in feed.quarantined_lines(feed.scan_lines(df)).collect()] == [3, 4, 6, 7]
 
 
 def test_only_one_whole_object_is_a_record(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")  # the result must not depend on the session
     # Deliberately malformed lines.
     lines = {'{"userId":"a"}': True, '{"userId":"a"}{"userId":"b"}': False, '{"userId":"a"} junk }': False,
-             '{"userId":"a"},{"userId":"b"}': False, '{"userId":"a","userId":"b"}': True, '[{"userId":"a"}]': False, '{}': True}
-    rows = spark.createDataFrame([(line,) for line in lines], "line string")
-    assert {r.line: r.ok for r in rows.select("line", feed.is_json_object(F.col("line")).alias("ok")).collect()} == lines
+             '{"userId":"a"},{"userId":"b"}': False, '{"userId":"a","userId":"b"}': True, '[{"userId":"a"}]': False, '{}': True,
+             '{"userId":"a"}] }': False, '{"userId":"a"}], "x":{"b":1}': False, '{"userId":"a"}}': False, '{"userId":"a"}, "y":{}': False}
+    rows = spark.createDataFrame([(line, 1, line) for line in lines], "file_key string, line_no int, line string")
+    assert {r.file_key: r.status == "parsed" for r in feed.parse_lines(rows).collect()} == lines
+    assert {r.userId for r in feed.parse_lines(rows).where("status = 'parsed'").collect()} <= {"a", "b", None}
