@@ -1,94 +1,133 @@
-"""Turning landed, drifting partitioned folders into queryable catalog tables.
+"""Turning landed folders of JSON lines into catalog tables with merged, widened schemas.
 
-Each root holds ``name=value`` partition folders whose files may carry different column
-sets and integer widths.  The table schema is the union of all partitions' columns, with
-types widened (``int`` to ``bigint`` and so on); Spark's Parquet reader then reads every
-file in place under that declared schema, old partitions showing nulls for new columns.
-Marker files such as ``_MANIFEST`` are hidden files to Spark's listing and never read.
+Fields of landed records appear, end and change type from day to day.  Executors parse every
+line and reduce all records to one row per table and field with the types that occurred; the
+field's column takes the narrowest type that holds them all.  Only that list reaches the
+driver, which declares each table and has its records written in columns.
+
+A target folder holds either one table or a folder per table.  Levels named ``name=value``
+become partition columns; deeper upload folders do not matter.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _partition_dirs(spark: SparkSession, root: str) -> list[str]:
-    """Leaf folders holding data files (driver-side listing of folder names only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    files = fs.listFiles(path, True)
-    dirs = set()
-    while files.hasNext():
-        p = files.next().getPath()
-        name = p.getName()
-        if not name.startswith(("_", ".")):
-            dirs.add(p.getParent().toString())
-    return sorted(dirs)
-
-
-def partition_columns(spark: SparkSession, root: str) -> list[str]:
-    """Names of the ``name=value`` folder levels below ``root``."""
-    dirs = _partition_dirs(spark, root)
-    if not dirs:
-        return []
-    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
-    leaf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dirs[0]).toUri().getPath()
-    rel = leaf[len(base):].strip("/")
-    return [seg.split("=", 1)[0] for seg in rel.split("/") if "=" in seg]
 
+from silt.functions.paths import key_segment, plain_path
+from silt.sources.files import qualified
+from silt.sources.scans import key_below
+from silt.sources.sinks import dated_lake_sink
 
+#: Files that hold no records.  ``**`` stands for any folders, ``*`` for any characters within a name.
+MARKERS = ("**/_MANIFEST",)
 #: Marks the tables that discovery made; it replaces no others.
 DISCOVERED = "silt.discovered"
+#: Column types by the kinds of JSON values they hold.
+WIDENED = [({"BIGINT"}, "bigint"), ({"BIGINT", "DECIMAL", "DOUBLE", "FLOAT"}, "double"), ({"BOOLEAN"}, "boolean")]
+
+
+def excluded(key: Column, patterns: tuple[str, ...]) -> Column:
+    """Whether a key matches any of the file patterns."""
+    meaning = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
+
+    def expression(pattern: str) -> str:
+        return "".join(meaning.get(part, re.escape(part)) for part in re.split(r"(\*\*/|\*\*|\*|\?)", pattern))
+
+    return key.rlike("^(?:" + "|".join(map(expression, patterns)) + ")$") if patterns else F.lit(False)
+
+
+def catalog_name(name: Column) -> Column:
+    """A name as catalogs like it: lower case, everything but letters and digits as ``_``."""
+    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}_]", "_")
 
 
-def widened_schema(spark: SparkSession, root: str, fmt: str = "parquet") -> T.StructType:
-    """The union of every file's columns with widened types, partition columns excluded.
+def landed_records(spark: SparkSession, target: str, prefix: str = "", exclusions: tuple[str, ...] = MARKERS) -> DataFrame:
+    """(table_name, folder, partitions, record) of every line below ``target`` that is a JSON object.
 
-    One schema-merging read when the files agree on types; otherwise a by-name union of
-    the partitions' schemas (schemas only, no data is read).
+    ``folder`` is the table's own; ``partitions`` lists its ``name=value`` levels.
     """
-    parts = set(partition_columns(spark, root))
-    try:
-        merged = spark.read.format(fmt).option("mergeSchema", "true").load(root).schema
-    except Exception:
-        frames = [spark.read.format(fmt).load(d) for d in _partition_dirs(spark, root)]
-        merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).schema
-    return T.StructType([f for f in merged.fields if f.name not in parts])
-
-
-def register_table(spark: SparkSession, name: str, root: str, fmt: str = "parquet") -> DataFrame:
-    """Create (or replace) a catalog table over ``root`` with the widened schema, partition
-    values as text, and recover its partitions; returns the table."""
+    root = qualified(spark, target)
+    lines = spark.read.option("recursiveFileLookup", "true").text(root)
+    key = key_below(root, plain_path("_metadata.file_path"))
+    below = key_segment("key", 1)
+    # A file or a partition right below the target belongs to the target's own table.
+    own = below.contains("=") | ~F.col("key").contains("/")
+    return (lines.select(key.alias("key"), F.try_parse_json("value").alias("record"))
+                 .where(~excluded(F.col("key"), exclusions) & F.schema_of_variant("record").startswith("OBJECT"))
+                 .select(F.concat(F.lit(prefix), catalog_name(F.when(own, F.lit(root.rsplit("/", 1)[-1])).otherwise(below))).alias("table_name"),
+                         F.when(own, F.lit(root)).otherwise(F.concat(F.lit(f"{root}/"), below)).alias("folder"),
+                         F.regexp_extract_all("key", F.lit("([^/]+=[^/]*)/"), F.lit(1)).alias("partitions"), "record"))
+
+
+def table_columns(records: DataFrame) -> DataFrame:
+    """One row per column of each table: its type, the record fields it takes, and the records that have it.
+
+    Names that differ in case or signs are one column.  A field called like a partition level
+    gets ``_field`` appended, so that neither hides the other.
+    """
+    fields = records.select("table_name", "partitions", F.explode(F.try_variant_get("record", "$", "map<string, variant>")).alias("field", "value"))
+    # One row per table, partition names, field and kind of value leaves each task.
+    seen = fields.groupBy("table_name", F.transform("partitions", lambda p: catalog_name(F.substring_index(p, "=", 1))).alias("levels"), "field",
+                          F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0).alias("kind")).agg(F.count(F.lit(1)).alias("records"))
+    name = catalog_name(F.col("field"))
+    kinds = F.filter(F.collect_set("kind"), lambda kind: ~kind.isin("", "VOID"))
+    widened = reduce(lambda otherwise, rule: F.when((F.size(kinds) > 0) & (F.size(F.array_except(kinds, F.array(*map(F.lit, sorted(rule[0]))))) == 0),
+                                                    rule[1]).otherwise(otherwise), reversed(WIDENED), F.lit("string"))
+    return seen.groupBy("table_name", F.when(F.array_contains("levels", name), F.concat(name, F.lit("_field"))).otherwise(name).alias("column_name")).agg(
+        widened.alias("data_type"), F.array_sort(F.collect_set("field")).alias("fields"), F.sum("records").alias("records"))
+
+
+def _typed(fields: list[str], kind: str) -> Column:
+    """The record's value under any of ``fields``; objects and lists become JSON text."""
+    def value(field: str) -> Column:
+        quoted = field.replace("\\", "\\\\").replace("'", "\\'")
+        return F.try_variant_get("record", f"$['{quoted}']", kind)
+
+    return F.coalesce(*map(value, fields))
+
+
+def declare_table(records: DataFrame, name: str, columns: list, levels: list[str], location: str) -> None:
+    """Write a table's records in columns below ``location`` and declare it under ``name``."""
+    spark = records.sparkSession
     if spark.catalog.tableExists(name) and not spark.sql(f"SHOW TBLPROPERTIES {name}").where(f"key = '{DISCOVERED}'").count():
         raise ValueError(f"table {name} exists and was not made by discovery")
-    schema = widened_schema(spark, root, fmt)
-    parts = partition_columns(spark, root)
-    cols = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields] + [f"`{p}` string" for p in parts])
+
+    def level(wanted: str) -> Column:
+        held = F.filter("partitions", lambda p: catalog_name(F.substring_index(p, "=", 1)) == wanted)
+        return F.regexp_extract(F.get(held, 0), "^[^=]*=(.*)$", 1)
+
+    rows = records.select(*[_typed(c.fields, c.data_type).alias(c.column_name) for c in columns], *[level(p).alias(p) for p in levels])
+    if levels:
+        dated_lake_sink(rows, location, levels)
+    else:
+        rows.write.mode("overwrite").parquet(location)
+    declared = ", ".join([f"`{c.column_name}` {c.data_type}" for c in columns] + [f"`{p}` string" for p in levels])
+    partitioned = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in levels)})" if levels else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    clause = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{clause} LOCATION '{root}' TBLPROPERTIES ('{DISCOVERED}' = 'true')")
-    if parts:
+    spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {partitioned} LOCATION '{location}' TBLPROPERTIES ('{DISCOVERED}' = 'true')")
+    if levels:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return spark.table(name)
-
-
-def lake_discovery(spark: SparkSession, roots: dict[str, str], fmt: str = "parquet") -> DataFrame:
-    """Register each root as a table; one row per table column with its type, whether it
-    is a partition column, and the table's partition and row counts."""
-    rows = []
-    for name, root in roots.items():
-        table = register_table(spark, name, root, fmt)
-        part_cols = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-        stats = table.agg(F.count(F.lit(1)).alias("rows"),
-                          F.countDistinct(*[F.col(c) for c in part_cols]).alias("partitions") if part_cols
-                          else F.lit(1).alias("partitions")).first()
-        for f in table.schema.fields:
-            rows.append((name, f.name, f.dataType.simpleString(), f.name in part_cols, stats["partitions"], stats["rows"]))
-    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, "
-                                       "is_partition boolean, partitions bigint, rows bigint")
+
+
+def lake_discovery(spark: SparkSession, targets: dict[str, str], location: str, exclusions: tuple[str, ...] = MARKERS) -> DataFrame:
+    """Declare the tables found below each target folder, given with the prefix of its tables' names.
+
+    Returns a row per table column: its type, whether it is a partition level, the records that
+    have it, and the table's rows.  Table data goes to ``<location>/<table>``.
+    """
+    records = reduce(DataFrame.unionByName, [landed_records(spark, target, prefix, exclusions) for target, prefix in targets.items()])
+    names = F.transform("partitions", lambda p: catalog_name(F.substring_index(p, "=", 1)))
+    tables = records.groupBy("table_name", "folder").agg(F.count(F.lit(1)).alias("rows"), F.max(names).alias("levels")).collect()
+    columns = table_columns(records).orderBy("table_name", "column_name").collect()
+    report = []
+    for table in sorted(tables):
+        own = [c for c in columns if c.table_name == table.table_name]
+        declare_table(landed_records(spark, table.folder, exclusions=exclusions), table.table_name, own, table.levels, f"{location}/{table.table_name}")
+        report += [(table.table_name, c.column_name, c.data_type, False, c.records, table.rows) for c in own]
+        report += [(table.table_name, level, "string", True, table.rows, table.rows) for level in table.levels]
+    return spark.createDataFrame(report, "table_name string, column_name string, data_type string, is_partition boolean, "
+                                         "records bigint, rows bigint")

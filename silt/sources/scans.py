@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,23 +63,3 @@ def manifest_scan(spark: SparkSession, root: str) -> DataFrame:
             .select("tables", F.concat(F.lit("manifests/"), "_metadata.file_name").alias("manifest_key"),
                     F.col("_metadata.file_modification_time").alias("modified_at")))
     return docs.select("manifest_key", sync_id_from_key("manifest_key").alias("sync_id"), "modified_at", "tables")
-
-
-def schema_merge_scan(frames: list[DataFrame]) -> DataFrame:
-    """Combine layouts by column name: new columns are added, types widen, absent ones are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def multi_root_scan(spark: SparkSession, roots: dict[str, str], fmt: str = "parquet",
-                    exclude_names: tuple[str, ...] = ("_MANIFEST",)) -> dict[str, DataFrame]:
-    """Read several roots as named partitioned tables, skipping marker files."""
-    out = {}
-    for name, root in roots.items():
-        df = (spark.read.format(fmt).option("recursiveFileLookup", "false")
-              .option("pathGlobFilter", "*").load(root))
-        cond = None
-        for marker in exclude_names:
-            c = ~F.col("_metadata.file_name").startswith(marker)
-            cond = c if cond is None else cond & c
-        out[name] = df.where(cond) if cond is not None else df
-    return out
