@@ -13,6 +13,8 @@ one cross-participant aggregate per (day, reason, channel) and joins it back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from silt.plans.participants import (
     LATEST_ENROLLMENT_REFERENCE_SQL,
     LATEST_ENROLLMENT_SQL,
     _payout_total,
+    income_payout,
+    income_payout_reference,
+    latest_enrollment,
     latest_enrollment_reference,
     participants_table,
 )
@@ -225,3 +230,54 @@ PARTICIPANT_EXTRACT_REFERENCE_SQL = _extract_sql(LATEST_ENROLLMENT_REFERENCE_SQL
 #: Rows written per day and keeper folder.
 PARTICIPANT_EXTRACT_BY_DAY_SQL = ("SELECT datenum, recordKeeperId, count(*) AS rows_written FROM ("
                                   + PARTICIPANT_EXTRACT_SQL + ") x GROUP BY ALL")
+
+
+# --- the two readings side by side -------------------------------------------------------------
+
+COMPARED = ["reason", "channel", "payout"]
+#: Payouts closer than this share of the larger one are equal: sums of the same numbers differ by rounding.
+TOLERANCE = 1e-6
+
+
+def extract_reading_differences(participants: DataFrame) -> DataFrame:
+    """Participants and days for which enrollment or payout differ between the two readings.
+
+    The four results have at most one row per key and day, so one aggregate over their union
+    lines them up, null key parts and one-sided keys included.
+    """
+    def result(rows: DataFrame, **columns: str) -> DataFrame:
+        return rows.select(*DAY_KEY, *[F.col(c).alias(name) for name, c in columns.items()])
+
+    parts = [
+        result(latest_enrollment(participants), reason="enrollmentReason", channel="enrollmentChannel"),
+        result(latest_enrollment_reference(participants), reason_reference="enrollmentReason", channel_reference="enrollmentChannel"),
+        result(income_payout(participants), payout="sumpayoutamount"),
+        result(income_payout_reference(participants), payout_reference="sumpayoutamount"),
+    ]
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    values = [name + reading for name in COMPARED for reading in ("", "_reference")]
+    a, b = F.col("payout"), F.col("payout_reference")
+    apart = F.coalesce(F.abs(a - b) > TOLERANCE * F.greatest(F.abs(a), F.abs(b)), a.isNull() != b.isNull())
+    texts = [~F.col(name).eqNullSafe(F.col(f"{name}_reference")) for name in ("reason", "channel")]
+    return (union.groupBy(*DAY_KEY).agg(*[F.max(v).alias(v) for v in values]).where(texts[0] | texts[1] | apart)
+                 .select("userId", "planOwnerId", "recordKeeperId", "datenum", *values))
+
+
+def extract_reading_differences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract_reading_differences(participants_table(spark, tables_dir))
+
+
+#: Keys and days whose enrollment or payout differ between the readings.
+EXTRACT_READING_DIFFERENCES_SQL = f"""
+WITH u AS (
+  SELECT userId, planOwnerId, recordKeeperId, datenum, enrollmentReason AS reason, NULL AS reason_reference,
+         enrollmentChannel AS channel, NULL AS channel_reference, NULL::DOUBLE AS payout, NULL::DOUBLE AS payout_reference FROM ({LATEST_ENROLLMENT_SQL}) a
+  UNION ALL SELECT userId, planOwnerId, recordKeeperId, datenum, NULL, enrollmentReason, NULL, enrollmentChannel, NULL, NULL FROM ({LATEST_ENROLLMENT_REFERENCE_SQL}) b
+  UNION ALL SELECT userId, planOwnerId, recordKeeperId, datenum, NULL, NULL, NULL, NULL, sumpayoutamount, NULL FROM ({INCOME_PAYOUT_SQL}) c
+  UNION ALL SELECT userId, planOwnerId, recordKeeperId, datenum, NULL, NULL, NULL, NULL, NULL, sumpayoutamount FROM ({INCOME_PAYOUT_REFERENCE_SQL}) d),
+g AS (SELECT userId, planOwnerId, recordKeeperId, datenum, max(reason) AS reason, max(reason_reference) AS reason_reference,
+             max(channel) AS channel, max(channel_reference) AS channel_reference, max(payout) AS payout, max(payout_reference) AS payout_reference
+      FROM u GROUP BY ALL)
+SELECT * FROM g WHERE reason IS DISTINCT FROM reason_reference OR channel IS DISTINCT FROM channel_reference
+   OR (payout IS NULL) <> (payout_reference IS NULL) OR abs(payout - payout_reference) > 1e-6 * greatest(payout, payout_reference)
+"""
