@@ -17,6 +17,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(place) and system.getFileStatus(place).isDirectory()
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match the glob ``pattern``."""
+    place, system = _file_system(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(place) or []]
+
+
 def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob ``pattern``."""
     place, system = _file_system(spark, pattern)
