@@ -7,6 +7,8 @@ fixed however many rows a group holds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,19 +43,19 @@ def approx_salary_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataF
     return agg.select("planOwnerId", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def approx_top_pages(pageviews: DataFrame, support: float = 0.01) -> DataFrame:
-    """Pages holding at least ``support`` of their site's events, with their event counts.
+def approx_top_pages(pageviews: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Pages holding at least ``support`` of their site's events, with estimated event counts.
 
-    Counts are exact: a hash aggregate on (domain, path) with partial aggregation is a
-    bounded-memory pass per task, and its error is zero.  Site totals are a second,
-    tiny aggregate joined back.
+    One frequent-items sketch per site replaces a row per page: tasks sketch their events and the
+    sketches merge.  A count is off by at most 3.5 / ``tracked`` of the site's events.  Every page
+    with ``support`` is reported and none with half of it, as the cut lies between the two.
     """
-    e = distinct_events(pageviews, ["domain", "path"]).select(
+    events = distinct_events(pageviews, ["domain", "path"]).select(
         F.lower(strip_ws("domain")).alias("domain"), normalize_path("path").alias("path"))
-    counts = e.groupBy("domain", "path").agg(F.count(F.lit(1)).alias("approx_events"))
-    totals = counts.groupBy("domain").agg(F.sum("approx_events").alias("_n"))
-    return (counts.join(totals, "domain").where(F.col("approx_events") >= F.col("_n") * support)
-            .select("domain", "path", "approx_events"))
+    most = math.ceil(2 / support)
+    sites = events.groupBy("domain").agg(F.count(F.lit(1)).alias("events"), F.expr(f"approx_top_k(path, {most}, {tracked})").alias("top"))
+    return (sites.select("domain", "events", F.inline("top")).where(F.col("count") >= 0.75 * support * F.col("events"))
+                 .select("domain", F.col("item").alias("path"), F.col("count").alias("approx_events")))
 
 
 def approx_daily_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,16 @@ def test_top_pages_support(spark, tdir, duck):
             assert (d, p) not in got
 
 
+def test_top_pages_with_few_counters(spark):
+    """Far more pages than the sketch tracks: heavy ones are found, light ones are not."""
+    sizes = {"/a": 3000, "/b": 400, "/c": 120} | {f"/rare/{k}": 1 for k in range(6480)}
+    paths = [path for path, n in sizes.items() for _ in range(n)]
+    rows = spark.createDataFrame([(k, "Site.example", path) for k, path in enumerate(paths)], "event_id long, domain string, path string")
+    got = {r.path: r.approx_events for r in approx.approx_top_pages(rows.repartition(6), support=0.02, tracked=1000).collect()}
+    assert set(got) == {"/a", "/b"}
+    assert all(abs(n - sizes[path]) <= 0.0035 * len(paths) for path, n in got.items())
+
+
 def test_model_beats_age(spark, tdir):
     scores, metrics = model.savings_increase_model(current_records(participants_table(spark, tdir)))
     assert metrics["heldout_auc"] >= metrics["age_auc"] - 0.01
