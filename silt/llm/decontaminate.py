@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silt.llm.words import ascii_lower, settled, split_words
+from silt.llm.words import ascii_lower, put_back, set_aside, settled, split_words
 from silt.tables import read_table
 
 #: Most benchmark windows that are sent to every task.
@@ -40,6 +40,7 @@ def benchmark_windows(items: DataFrame, size: int = 10) -> DataFrame:
 def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` (doc_id, text) with n_words, ``hits`` (positions of words inside a benchmark window) and ``items`` found.
 
+    Columns of these three names in ``docs`` are replaced.
     Null and empty texts have no words and no hits.  An item of fewer than ``size`` words is
     one window; items without words are ignored.  Rows that repeat get the same result.
     """
@@ -78,20 +79,21 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> Dat
 def cut_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` without the words inside benchmark windows; a document of which no word is left goes.
 
-    Other documents keep their text unchanged, also if it is null or has no words.
+    Other documents keep their text unchanged, also if it is null or has no words.  All other
+    columns stay as they are, whatever their names.
     """
-    found = find_contamination(docs, items, size)
+    found = find_contamination(set_aside(docs, "doc_id", "text"), items, size)
     # Each part is one word with what stands before it; the letters keep their case.
     word = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
     parts = F.regexp_extract_all("text", F.lit(f"[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]*{word}"), F.lit(0))
     cut = found.withColumn("_parts", F.when(F.size("hits") > 0, parts)).withColumn(
         "_hit", F.when(F.size("hits") > 0, F.transform("_parts", lambda p, i: i)))
-    left = F.array_except("_hit", "hits")
-    text = F.concat(F.array_join(F.transform(left, lambda i: F.get("_parts", i)), ""),
+    clean = F.array_except("_hit", "hits")
+    text = F.concat(F.array_join(F.transform(clean, lambda i: F.get("_parts", i)), ""),
                     F.regexp_extract("text", "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]*$", 0))
-    return (cut.withColumn("_gone", (F.size("hits") > 0) & (F.size("hits") == F.col("n_words")))
-               .withColumn("text", F.when(F.size("hits") > 0, text).otherwise(F.col("text")))
-               .where(~F.col("_gone")).select(*docs.columns))
+    left = (cut.withColumn("_gone", (F.size("hits") > 0) & (F.size("hits") == F.col("n_words")))
+               .withColumn("text", F.when(F.size("hits") > 0, text).otherwise(F.col("text"))).where(~F.col("_gone")))
+    return put_back(left, docs.columns, "doc_id", "text")
 
 
 def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:

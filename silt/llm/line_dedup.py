@@ -33,11 +33,11 @@ def _keep_runs(dropped: Column, lines: Column) -> Column:
 
 
 def keep_bitmaps(docs: DataFrame, shortest: int = 40, documents: int = 5) -> DataFrame:
-    """(doc_id, text_hash, n_lines, n_dropped, kept) for the documents that lose lines.
+    """(doc_id, text_hash, dropped) for the documents that lose lines: the sorted positions of those, from 0.
 
     A line's key is the line without surrounding white space, A to Z in lower case.  Keys of
     at least ``shortest`` code points found in at least ``documents`` documents lose all
-    their lines but those of the largest doc_id.  ``kept`` lists the runs of lines that stay.
+    their lines but those of the largest doc_id.
     Rows that share a doc_id count as one document; a null doc_id counts as the smallest.
     """
     checkpoint_root(docs.sparkSession)
@@ -63,16 +63,17 @@ def keep_bitmaps(docs: DataFrame, shortest: int = 40, documents: int = 5) -> Dat
 def drop_repeated_lines(docs: DataFrame, shortest: int = 40, documents: int = 5) -> DataFrame:
     """``docs`` with the columns ``n_lines``, ``n_dropped``, ``keep_runs`` and ``kept_text``.
 
-    A null or empty text is one empty line.  See :func:`keep_bitmaps` for what is dropped.
+    Columns of these names in ``docs`` are replaced.  A null or empty text is one empty line.
+    See :func:`keep_bitmaps` for what is dropped.
     """
-    bitmaps = keep_bitmaps(docs, shortest, documents).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    bitmaps = keep_bitmaps(docs, shortest, documents).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "dropped": "_dropped"})
     found = docs.join(bitmaps, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     lines = found.withColumn("_lines", _lines(F.col("text")))
-    n, dropped = F.size("_lines"), F.coalesce("dropped", F.array().cast("array<int>"))
+    n, dropped = F.size("_lines"), F.coalesce("_dropped", F.array().cast("array<int>"))
     kept = F.flatten(F.transform("keep_runs", lambda r: F.slice("_lines", r["start"] + 1, r["length"])))
     cut = (lines.withColumns({"n_lines": n.cast("long"), "n_dropped": F.size(dropped).cast("long"), "keep_runs": _keep_runs(dropped, n)})
                 .withColumn("kept_text", F.when(F.col("n_dropped") == 0, F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")))
-                .drop("_id", "_hash", "_lines", "dropped"))
+                .drop("_id", "_hash", "_lines", "_dropped"))
     return settled(cut, "n_lines", "n_dropped", "keep_runs", "kept_text")
 
 

@@ -42,6 +42,17 @@ def settled(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*others, F.explode_outer(F.array(F.struct(*names))).alias("_settled")).select(*others, "_settled.*")
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns ``used``, and all others together in ``_others``, safe from columns of the same names."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others).alias("_others"))
+
+
+def put_back(df: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """``df`` with the columns that :func:`set_aside` took from a table of these ``columns``."""
+    return df.select(*[F.col(c) if c in used else F.col(f"_others.`{c}`").alias(c) for c in columns])
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
