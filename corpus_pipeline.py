@@ -15,6 +15,7 @@ from silt.llm.line_dedup import drop_repeated_lines
 from silt.llm.near_dedup import drop_near_duplicates
 from silt.llm.packing import pack_documents
 from silt.llm.quality_rules import passing
+from silt.llm.words import put_back, set_aside
 from silt.session import work_dir
 from silt.tables import read_table
 
@@ -30,8 +31,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that many others repeat."""
-    kept = drop_repeated_lines(docs)
-    return _measured(kept.withColumn("text", F.col("kept_text")).where("text <> '' OR n_dropped = 0").select(*docs.columns))
+    kept = drop_repeated_lines(set_aside(docs, "doc_id", "text")).withColumn("text", F.col("kept_text"))
+    return _measured(put_back(kept.where("text <> '' OR n_dropped = 0"), docs.columns, "doc_id", "text"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
