@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from silt.llm.words import set_aside
 from silt.session import checkpoint_root
 from silt.tables import read_table
 
@@ -54,7 +55,8 @@ def _cut(items: DataFrame, dims: list[str]) -> DataFrame:
     # A class goes left if that brings the left side nearer to its target.
     goes = F.col("below") + F.col("before") + F.col("bytes") / 2 <= F.col("target")
     cuts = _below(inside, ["node"], "fine").groupBy("node", "cut").agg(F.coalesce(F.max(F.when(goes, F.col("fine"))), F.lit(-1)).alias("fine_cut"))
-    is_left = (F.col("range") < F.col("cut")) | ((F.col("range") == F.col("cut")) & (F.col("fine") <= F.col("fine_cut")))
+    # A finished node has one leaf and keeps all its rows.
+    is_left = (F.col("leaves") > 1) & ((F.col("range") < F.col("cut")) | ((F.col("range") == F.col("cut")) & (F.col("fine") <= F.col("fine_cut"))))
     moved = ranged.join(F.broadcast(cuts), "node")
     return moved.select(*[c for c in items.columns if c not in ("node", "leaves")],
                         F.when(is_left, F.col("node")).otherwise(F.col("node") + F.col("left")).alias("node"),
@@ -65,24 +67,26 @@ def kd_shards(items: DataFrame, dims: dict[str, Column], shards: int) -> DataFra
     """``items`` (with a long column ``size``) plus ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
     ``dims`` names the numeric dimensions to cut along; null counts as 0, and each is scaled to
-    its range over all items.  Repeated rows may be cut apart.  An empty table gives no rows.
+    its range over all items.  Columns called ``shard`` or ``slot`` in ``items`` are replaced.
+    Repeated rows may be cut apart.  An empty table gives no rows.
     """
     checkpoint_root(items.sparkSession)
     names = [f"_d{k}" for k in range(len(dims))]
     values = [F.coalesce(d.cast("double"), F.lit(0.0)) for d in dims.values()]
     scales = items.agg(*[F.max(v) - F.min(v) for v in values]).first()
-    tree = items.withColumns({n: v / (scale or 1.0) for n, v, scale in zip(names, values, scales)}).withColumns(
+    scaled = items.withColumns({n: v / (scale or 1.0) for n, v, scale in zip(names, values, scales)})
+    tree = set_aside(scaled, "size", *names).withColumns(
         {"tie": F.xxhash64(F.monotonically_increasing_id()), "node": F.lit(0).cast("long"),
          "leaves": F.lit(shards).cast("long")}).checkpoint()
     for _ in range(math.ceil(math.log2(shards))):
-        done, open_ = tree.where("leaves = 1"), tree.where("leaves > 1")
-        tree = _cut(open_, names).unionByName(done).checkpoint()
+        tree = _cut(tree, names).checkpoint()
     placed = tree.withColumn("part", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy("node").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("node", "part").count().withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
     number = F.row_number().over(Window.partitionBy("node", "part").orderBy("tie")) - 1
-    return (placed.withColumn("number", number).join(offsets, ["node", "part"])
-                  .select(*items.columns, F.col("node").cast("int").alias("shard"), (F.col("first") + F.col("number")).alias("slot")))
+    numbered = placed.withColumn("number", number).join(offsets, ["node", "part"])
+    own = [F.col(c) if c == "size" else F.col(f"_others.`{c}`").alias(c) for c in items.columns if c not in ("shard", "slot")]
+    return numbered.select(*own, F.col("node").cast("int").alias("shard"), (F.col("first") + F.col("number")).alias("slot"))
 
 
 def sharding_job(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
