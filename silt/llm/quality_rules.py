@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from silt.llm.words import UPPER, settled, split_words
 from silt.tables import read_table
 
-#: Rows on which rules are timed; only their order depends on them.
+#: Rows, more or less, on which rules are timed; only their order depends on them.
 SAMPLE = 2000
 #: Repeated windows of a text up to which each word window is compared with all of them.
 FEW = 32
@@ -89,7 +89,8 @@ def _read_by(rule: str) -> list[str]:
 
 def by_rejection_per_cost(docs: DataFrame, rules: dict[str, str], sample: int = SAMPLE) -> list[str]:
     """The names of ``rules``, those first that reject most documents of a sample per second."""
-    rows = docs.select("text").limit(sample).persist()
+    # A share of every partition, so that no task gathers texts.
+    rows = docs.select("text").sample(min(1.0, sample / max(docs.count(), 1)), seed=1).persist()
     rows.count()
     value = {}
     for name, rule in rules.items():
