@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -75,11 +75,6 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
 
 
-def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL over DataFrames bound by name: ``sql_over_views(spark, "SELECT * FROM {t}", t=df)``."""
-    return spark.sql(query, **frames)
-
-
 def left_enrich(base: DataFrame, sides: list[DataFrame], keys: list[str]) -> DataFrame:
     """Chained left equi-joins on one key; null key parts never match.
 
