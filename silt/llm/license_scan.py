@@ -1,20 +1,22 @@
 """License notices in documents, found by MinHash over overlapping text windows.
 
-Windows of two sizes and more slide over a document's word shingles, each twice as long as
-the templates it looks for and half overlapping, so every notice lies whole in some window.
-A window and a template meet if any of several minimum hashes agrees.  Their number follows
-from the least similarity that a window around a notice can have, so that a notice is missed
-at most once in ``1 / MISSED`` times.  Every meeting is then checked on the exact shingles.
-
-Most notices only name their license.  Such wordings, and templates too short to differ from a
-notice in any shingle, are looked up word for word, at any length.
+Windows of several sizes slide over a document, each at least twice as long as the templates it
+looks for and overlapping, so every notice lies whole in some window.  A window and a template
+meet if any of several minimum hashes agrees.  Their number follows from the least similarity
+that a window around a notice can have, so that a notice is missed at most once in
+``1 / MISSED`` times.  Every meeting is then checked on the exact shingles.
+
+Shingles have five words, or one word in templates so short that a single changed word would
+cost them more than a fifth of their five-word shingles.  Single words say little about their
+order, so these templates must also hold their license's name as it is, with the words before
+it before it and the words after it after it.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +43,14 @@ TEMPLATES = {
                 "associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                 "provided that the following conditions are met",
+    "All-rights-reserved": "All rights reserved.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 SHINGLE, CONTAINED, MISSED = 5, 0.8, 1e-4
-#: Words of a template up to which the least share of its shingles is all of them.
-SHORT = 8
+#: Words from which a template keeps this share of its shingles when one word changes.
+LONG = math.ceil(SHINGLE / (1 - CONTAINED) - 1e-9) + SHINGLE - 1
+#: A license's name counts as at most so many words, so a long one is no notice by itself.
+NAMED = 2
 
 
 def _versioned(name: str, *versions: str) -> list[str]:
@@ -60,50 +65,45 @@ def _creative_commons() -> dict[str, list[str]]:
     for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
         long = " ".join(words[c] for c in code.split("-"))
         other = " ".join(spelled.get(w, w) for w in long.split())
-        full = [f"Creative Commons {name}" for name in dict.fromkeys((long, other))]
-        out[f"CC-{code}"] = [f"{name} {end}" for name in (*full, f"CC {code}") for end in ("License", "International License")]
+        names = [*(f"Creative Commons {name}" for name in dict.fromkeys((long, other))), f"CC {code}"]
+        out[f"CC-{code}"] = names
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
-            out[f"CC-{code}-{version}"] = [w for name in (*full, f"CC {code}") for w in (
-                f"{name} {version}", f"{name} {version} License", f"{name} {version} International License",
-                f"{name} {version} Unported License", f"{name} License {version}")]
+            out[f"CC-{code}-{version}"] = [f"{name}{between}{version}" for name in names for between in (" ", " License ")]
     return out
 
 
-#: Names that are a notice wherever they stand.
+#: What licenses are called.
 NAMES = _creative_commons() | {
     "AGPL-3.0": [*_versioned("GNU Affero General Public License", "3", "3.0"), *_versioned("AGPL", "3", "3.0"), "AGPLv3"],
-    "AGPL-notice": ["GNU Affero General Public License", "GNU AGPL"],
-    "All-rights-reserved": ["All rights reserved"],
-    "Apache-2.0": [*_versioned("Apache License", "2", "2.0"), *_versioned("Apache Software License", "2", "2.0")],
+    "AGPL-notice": ["GNU Affero General Public License", "GNU AGPL", "AGPL"],
+    "Apache-2.0": [*_versioned("Apache License", "2", "2.0"), *_versioned("Apache Software License", "2", "2.0"), "Apache 2.0"],
     "Artistic-2.0": _versioned("Artistic License", "2.0"),
-    "BSD": ["BSD License"],
+    "BSD": ["BSD License", "BSD"],
     "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"],
     "BSL-1.0": ["Boost Software License"],
-    "CC0-1.0": ["CC0 1.0", "CC0 License", "Creative Commons Zero"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "Creative Commons Zero"],
     "EPL-1.0": _versioned("Eclipse Public License", "1.0"),
     "EPL-2.0": _versioned("Eclipse Public License", "2.0"),
     "GFDL": ["GNU Free Documentation License"],
     "GPL-2.0": [*_versioned("GNU General Public License", "2", "2.0"), *_versioned("GPL", "2", "2.0"), "GPLv2"],
     "GPL-3.0": [*_versioned("GNU General Public License", "3", "3.0"), *_versioned("GPL", "3", "3.0"), "GPLv3"],
-    "GPL-notice": ["GNU General Public License", "GNU GPL"],
-    "ISC": ["ISC License"],
+    "GPL-notice": ["GNU General Public License", "GNU GPL", "GPL"],
+    "ISC": ["ISC License", "ISC"],
     "LGPL-2.1": [*_versioned("GNU Lesser General Public License", "2.1"), *_versioned("LGPL", "2.1"), "LGPLv2.1"],
     "LGPL-3.0": [*_versioned("GNU Lesser General Public License", "3", "3.0"), *_versioned("LGPL", "3", "3.0"), "LGPLv3"],
-    "LGPL-notice": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"],
-    "MIT": ["MIT License", "MIT licensed"],
+    "LGPL-notice": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"],
+    "MIT": ["MIT License", "MIT"],
     "MPL-2.0": [*_versioned("Mozilla Public License", "2.0"), *_versioned("MPL", "2.0")],
-    "Public-domain": ["released into the public domain", "dedicated to the public domain"],
-    "Unlicense": ["The Unlicense"],
-    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License", "Zlib"],
 }
-#: Short names that are a notice only in one of the phrases of ``GRANTS``.
-SHORT_NAMES = {"Apache-2.0": "Apache 2.0", "BSD": "BSD", "CC0-1.0": "CC0", "ISC": "ISC", "MIT": "MIT", "Unlicense": "Unlicense", "Zlib": "Zlib"}
-GRANTS = ("licensed under {}", "licensed under the {}", "released under {}", "released under the {}", "distributed under {}",
-          "distributed under the {}", "available under {}", "available under the {}", "{} License", "License: {}",
-          "SPDX-License-Identifier: {}")
-WORDINGS = [(name, wording) for name, wordings in NAMES.items() for wording in wordings] + [
-    (name, grant.format(short)) for name, short in SHORT_NAMES.items() for grant in GRANTS]
+#: Phrases that grant a license by its name.
+GRANTS = ("under the terms of the {}", "License: {}", "SPDX-License-Identifier: {}", "{} Copyright",
+          *(f"{verb} under {article}{{}}" for article in ("", "the ") for verb in (
+              "licensed", "released", "distributed", "available", "published", "shared", "provided")))
+WORDINGS = [(license, grant.format(name)) for license, names in NAMES.items() for name in names for grant in GRANTS] + [
+    ("Public-domain", "released into the public domain"), ("Public-domain", "dedicated to the public domain")]
 #: Shingles in the smallest block, and in the part of a text that is hashed at a time.
 BLOCK, PART = 4, 1 << 15
 
@@ -123,19 +123,29 @@ def bands(shingles: int, block: int) -> int:
     return math.ceil(math.log(MISSED) / math.log(1 - similarity))
 
 
+@lru_cache
+def _seeds(count: int) -> np.ndarray:
+    return np.random.RandomState(5).randint(1, 2**31, size=(count, 2)).astype(np.uint32).T
+
+
 def _hashes(shingles: np.ndarray, count: int) -> np.ndarray:
     """``count`` independent 32-bit hashes of each shingle, one row a hash function."""
-    seeds = np.random.RandomState(5).randint(1, 2**31, size=(count, 2)).astype(np.uint32).T
+    seeds = _seeds(count)
     mixed = ((shingles >> 31) ^ shingles).astype(np.uint32)
     x = mixed[None] * (seeds[0] | np.uint32(1))[:, None] + seeds[1][:, None]
     return (x ^ (x >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
 
 
-def _prepared(templates: dict[str, str]) -> list[_Template]:
+def _words(text: str) -> np.ndarray:
+    return word_hashes(text.encode(), ALPHANUMERIC)[0]
+
+
+def _prepared(templates: list[tuple[str, str]]) -> list[_Template]:
+    """The templates that are matched by five-word shingles."""
     out = []
-    for name, text in templates.items():
-        words = word_hashes(text.encode(), ALPHANUMERIC)[0]
-        if len(words) <= SHORT:
+    for name, text in templates:
+        words = _words(text)
+        if len(words) < LONG:
             continue
         shingles, order = np.unique(shingle_hashes(words, SHINGLE), return_index=True)
         block = BLOCK
@@ -146,63 +156,130 @@ def _prepared(templates: dict[str, str]) -> list[_Template]:
 
 
 @dataclass(frozen=True)
-class _Wordings:
-    """Whole wordings by the hashes of their words, and a table of the word pairs that they begin with."""
-    licenses: dict[bytes, str]
+class _Phrase:
+    """A short template around the name of its license."""
+    license: str
+    lead: frozenset[int]
+    tail: frozenset[int]
+    reach: tuple[int, int]
+    closes: bool
+
+
+@dataclass(frozen=True)
+class _Phrases:
+    """Short templates by the words of the name in them, and for each block size every minimum hash that any has."""
+    named: dict[bytes, list[_Phrase]]
     sizes: list[int]
     begins: np.ndarray
+    firsts: np.ndarray
+    minima: dict[int, list[np.ndarray]]
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """A 16-bit hash of each word with the next one."""
-    return ((words + np.append(words[1:], np.uint64(0)) * np.uint64(3)) >> np.uint64(48)).astype(np.uint16)
-
+def _short(templates: list[tuple[str, str]]) -> _Phrases:
+    """The templates that are matched by single words.
 
-def _looked_up(wordings: list[tuple[str, str]]) -> _Wordings:
-    licenses, begins = {}, np.zeros(1 << 16, bool)
-    for name, text in wordings:
-        words = word_hashes(text.encode(), ALPHANUMERIC)[0]
+    One without a known license's name goes by any of its longest words, of which there are more
+    than a notice may lack.
+    """
+    names = {_words(name).tobytes() for own in NAMES.values() for name in own}
+    lengths = sorted({len(name) // 8 for name in names}, reverse=True)
+    named, sized = {}, {}
+    for license, text in templates:
+        words, starts, ends = word_hashes(text.encode(), ALPHANUMERIC)
         if not len(words):
-            raise ValueError(f"template {name} has no words")
-        licenses[words.tobytes()] = name
-        if len(words) > 1:
-            begins[_pairs(words)[0]] = True
-    return _Wordings(licenses, sorted({len(key) // 8 for key in licenses}, reverse=True), begins)
-
-
-def _named(words: np.ndarray, known: _Wordings) -> list[tuple[int, int, str, float]]:
-    """Like :func:`_found`, for whole wordings; one that lies within a longer one does not count."""
-    starts = known.begins[_pairs(words)]
-    for key in known.licenses:
-        if len(key) == 8:
-            starts |= words == np.frombuffer(key, np.uint64)
-    places, reach = [], -1
-    for at in np.flatnonzero(starts).tolist():
-        for size in known.sizes:
-            run = words[at:at + size]
-            name = known.licenses.get(run.tobytes())
-            if name and at + len(run) - 1 > reach:
-                reach = at + len(run) - 1
-                places.append((at, reach, name, 1.0))
-                break
-    return places
+            raise ValueError(f"template {license} has no words")
+        if len(words) >= LONG:
+            continue
+        places = [(at, at + n) for n in lengths for at in range(len(words) - n + 1) if words[at:at + n].tobytes() in names][:1]
+        lacking = int((1 - CONTAINED) * len(words) + 1e-9)
+        for first, end in places or [(k, k + 1) for k in np.argsort(starts - ends, kind="stable")[:lacking + 1].tolist()]:
+            named.setdefault(words[first:end].tobytes(), []).append(_Phrase(
+                license, frozenset(words[:first].tolist()), frozenset(words[end:].tolist()), (first, len(words) - end),
+                text.endswith(".")))
+        single, block = np.unique(shingle_hashes(words, 1)), BLOCK
+        while block < len(words):
+            block *= 2
+        sized.setdefault(block, []).append(single)
+    minima = {}
+    for block, sets in sorted(sized.items()):
+        firsts = np.cumsum([0, *map(len, sets)])[:-1]
+        hashed = _hashes(np.concatenate(sets), max(bands(size, block) for size in set(map(len, sets))))
+        minima[block] = [np.unique(own) for own in np.minimum.reduceat(hashed, firsts, axis=1)]
+    firsts = np.array(sorted({int(np.frombuffer(name[:8], np.uint64)[0]) for name in named}), np.uint64)
+    begins = np.zeros(1 << 16, bool)
+    begins[firsts >> np.uint64(48)] = True
+    return _Phrases(named, sorted({len(name) // 8 for name in named}, reverse=True), begins, firsts, minima)
+
+
+def _minima(shingles: np.ndarray, count: int, blocks: list[int]):
+    """(size, ``count`` minimum hashes of each block of that many shingles) for the ascending sizes ``blocks``."""
+    minima = np.pad(_hashes(shingles, count), ((0, 0), (0, -len(shingles) % blocks[-1])), constant_values=np.uint32(2**32 - 1))
+    size = 1
+    for block in blocks:
+        while size < block:
+            minima, size = np.minimum(minima[:, 0::2], minima[:, 1::2]), 2 * size
+        yield block, minima
 
 
 def _meetings(shingles: np.ndarray, templates: list[_Template]):
     """(template, first, last) shingle places of the windows that share a minimum hash with a template."""
-    size = BLOCK
-    padded = -len(shingles) % (2 * templates[-1].block)
-    hashed = _hashes(shingles, max(len(t.minima) for t in templates))
-    minima = np.pad(hashed, ((0, 0), (0, padded)), constant_values=np.uint32(2**32 - 1))
-    for _ in range(BLOCK.bit_length() - 1):
-        minima = np.minimum(minima[:, 0::2], minima[:, 1::2])
-    for template in templates:
-        while size < template.block:
-            size *= 2
-            minima = np.minimum(minima[:, 0::2], minima[:, 1::2])
-        meets = (minima[:len(template.minima)] == template.minima[:, None]).any(axis=0)
-        for block in np.flatnonzero(meets):
-            yield template, max(0, block - 1) * size, (block + 2) * size
+    count = max(len(t.minima) for t in templates)
+    for size, minima in _minima(shingles, count, sorted({t.block for t in templates})):
+        for template in templates:
+            if template.block == size:
+                meets = (minima[:len(template.minima)] == template.minima[:, None]).any(axis=0)
+                for block in np.flatnonzero(meets):
+                    yield template, max(0, block - 1) * size, (block + 2) * size
+
+
+def _tables(phrases: _Phrases) -> dict[int, np.ndarray]:
+    """For each block size and hash function, which upper halves of a minimum hash some phrase has."""
+    tables = {}
+    for block, known in phrases.minima.items():
+        tables[block] = np.zeros((len(known), 1 << 16), bool)
+        for table, values in zip(tables[block], known):
+            table[values >> np.uint32(16)] = True
+    return tables
+
+
+def _near_phrases(words: np.ndarray, tables: dict[int, np.ndarray]) -> np.ndarray:
+    """Whether each word lies in a window that shares a minimum hash with a phrase."""
+    near = np.zeros(len(words), bool)
+    blocks = list(tables)
+    for at in range(0, len(words), PART):
+        part = shingle_hashes(words[max(0, at - blocks[-1]):at + PART + blocks[-1]], 1)
+        own = near[max(0, at - blocks[-1]):at + PART + blocks[-1]]
+        for size, minima in _minima(part, max(map(len, tables.values())), blocks):
+            table = tables[size]
+            meets = table[np.arange(len(table))[:, None], minima[:len(table)] >> np.uint32(16)].any(axis=0)
+            around = meets.copy()
+            around[1:] |= meets[:-1]
+            around[:-1] |= meets[1:]
+            own |= np.repeat(around, size)[:len(own)]
+    return near
+
+
+def _phrases_found(words: np.ndarray, phrases: _Phrases, tables: dict[int, np.ndarray], closes) -> list[tuple[int, int, str, float]]:
+    """Like :func:`_found`, for short templates; ``closes`` tells whether a sentence or line ends after a word."""
+    places = []
+    names = np.flatnonzero(phrases.begins[words >> np.uint64(48)])
+    names = names[np.isin(words[names], phrases.firsts)]
+    # No window of a text without any name can pass the check below, so it need not be hashed.
+    for at in names[_near_phrases(words, tables)[names]].tolist() if len(names) else ():
+        best: dict[str, tuple[float, int, int, int]] = {}
+        for size in phrases.sizes:
+            for phrase in phrases.named.get(words[at:at + size].tobytes(), ()) if at + size <= len(words) else ():
+                start, end = max(0, at - phrase.reach[0]), at + size
+                before, after = words[start:at].tolist(), words[end:end + phrase.reach[1]].tolist()
+                held = min(size, NAMED) + len(phrase.lead.intersection(before)) + len(phrase.tail.intersection(after))
+                share = held / (min(size, NAMED) + len(phrase.lead) + len(phrase.tail))
+                if share >= CONTAINED:
+                    first = next((start + k for k, word in enumerate(before) if word in phrase.lead), at)
+                    last = max((end + k for k, word in enumerate(after) if word in phrase.tail), default=end - 1)
+                    if not phrase.closes or closes(last):
+                        best[phrase.license] = max(best.get(phrase.license, (0.0,)), (share, last - first, first, last))
+        places += [(first, last, license, share) for license, (share, _, first, last) in best.items()]
+    return places
 
 
 def _copies(window: np.ndarray, template: _Template) -> list[tuple[int, int, float]]:
@@ -272,12 +349,17 @@ def _joined(found: list[tuple[int, int, str, float]]) -> list[tuple[int, int, st
     return sorted(out)
 
 
-def _scan(batches, templates: list[_Template], wordings: _Wordings):
+def _scan(batches, templates: list[_Template], phrases: _Phrases):
+    tables = _tables(phrases)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
             words, starts, ends = word_hashes(text, ALPHANUMERIC)
-            found = _named(words, wordings)
+
+            def closes(word: int) -> bool:
+                return word + 1 == len(words) or text[ends[word]:starts[word + 1]].strip(b" \t") != b""
+
+            found = _phrases_found(words, phrases, tables, closes) if tables else []
             if len(words) >= SHINGLE:
                 found += _found(shingle_hashes(words, SHINGLE), templates)
             for first, last, name, share in _joined(_closest(found, len(words))):
@@ -294,15 +376,16 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     """One row for each notice in ``docs`` (doc_id, text): doc_id, license, start, end, contained.
 
     ``start`` and ``end`` (exclusive) count code points; ``contained`` is the share of the
-    template's five-word shingles that the place holds, 0.8 at least.  The (license, text) pairs
-    of ``wordings`` and short templates are found as they are, whatever stands around them, with
-    a share of 1.  Notices of one license that overlap are one row; of different licenses in one
+    template's shingles that the place holds, 0.8 at least.  The (license, text) pairs of
+    ``wordings`` are further templates.  A name alone is no notice, and a short template that
+    ends in a full stop counts only where a sentence or line ends too ("All rights reserved.").
+    Notices of one license that overlap are one row; of different licenses in one
     place, the one held most fully counts.  Null and empty texts have no rows; repeated rows give
     repeated results.
     """
     texts = docs.select("doc_id", "text")
-    short = [(name, text) for name, text in templates.items() if len(word_hashes(text.encode(), ALPHANUMERIC)[0]) <= SHORT]
-    return texts.mapInArrow(partial(_scan, templates=_prepared(templates), wordings=_looked_up([*wordings, *short])),
+    known = [*templates.items(), *wordings]
+    return texts.mapInArrow(partial(_scan, templates=_prepared(known), phrases=_short(known)),
                             f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, license string, start long, end long, contained double")
 
 

@@ -207,6 +207,29 @@ def test_licenses_in_usual_wordings(spark, texts):
     assert [(r.doc_id, r.license) for r in own] == [(7, "mine"), (107, "mine")]
 
 
+def test_reworded_short_notices(spark, texts):
+    # Made-up mentions and notices, between prose so that windows fall differently around them.
+    cases = {"This code is offered under the MIT License": ["MIT"],
+             "Our work is licensed under a GNU General Public License, version 3": ["GPL-3.0"],
+             "the MIT License debate": [], "All rights reserved seats are taken": [], "ALL RIGHTS RESERVED": ["All-rights-reserved"],
+             "the GNU General Public License, version 3, is long": [],
+             "Redistributions and use in source and binary forms, with or without changes, are permitted "
+             "provided that the following conditions are met": ["BSD-text"]}
+    rows = [(100 * at + k, " ".join(texts[k].split()[:at]) + f"\n{text}\n{texts[k + 1]}") for at in range(40) for k, text in enumerate(cases)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(100 * at + k, name) for at in range(40) for k, names in enumerate(cases.values()) for name in names]
+    assert sorted((r.doc_id, r.license) for r in found) == want
+
+
+def test_one_changed_word_never_loses_a_notice(spark, texts):
+    notice = "Everyone may copy these recipes for free meals"
+    own = notice.split()
+    rows = [(k, " ".join([*texts[k].split(), *own[:k], "other", *own[k + 1:], *texts[k + 1].split()])) for k in range(len(own))]
+    rows += [(10 + k, " ".join([*own[:k], "quite", "other", *own[k + 2:]])) for k in range(len(own) - 1)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {"recipes": notice}, []).collect()
+    assert {r.doc_id: r.contained for r in found} == {k: 7 / 8 for k in range(len(own))}
+
+
 def test_related_licenses_are_told_apart(spark, texts):
     gpl, agpl, lgpl = (license_scan.TEMPLATES[f"{name}-notice"] for name in ("GPL", "AGPL", "LGPL"))
     cases = [(gpl, ["GPL-notice"]), (agpl, ["AGPL-notice"]), (lgpl, ["LGPL-notice"]),
