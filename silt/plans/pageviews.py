@@ -95,6 +95,12 @@ WITH o AS (SELECT path AS from_path, lead(path) OVER (PARTITION BY session_id OR
 SELECT from_path, to_path, count(*) AS transitions FROM o WHERE nxt IS NOT NULL GROUP BY 1, 2
 """
 
+#: The most frequent next page of each page, ties to the smallest text.
+TOP_TRANSITIONS_SQL = f"""
+SELECT from_path, to_path, transitions FROM ({PAGE_TRANSITIONS_SQL})
+QUALIFY row_number() OVER (PARTITION BY from_path ORDER BY transitions DESC, to_path) = 1
+"""
+
 #: Sessions reaching the savings page, and going on to the increase page after it.
 SAVINGS_FUNNEL_SQL = f"""
 WITH e AS (SELECT event_id, session_id, time, {_norm_path_sql('path')} AS p FROM {_EVENTS_SQL} x),
@@ -217,6 +223,13 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
     return counted[0].unionByName(counted[1]).groupBy("from_path", "to_path").agg(F.sum("n").alias("transitions"))
 
 
+def top_transitions(pageviews: DataFrame) -> DataFrame:
+    """The page that most often follows each page within a session; of equals the smallest text."""
+    best = F.min(F.struct((-F.col("transitions")).alias("fewer"), "to_path"))
+    return (page_transitions(pageviews).groupBy("from_path").agg(best.alias("best"))
+            .select("from_path", "best.to_path", (-F.col("best.fewer")).alias("transitions")))
+
+
 def savings_funnel(pageviews: DataFrame, savings: str = "/savings", increase: str = "/savings/increase") -> DataFrame:
     """Daily sessions, those viewing the savings page, and those reaching the increase page
     after a savings view.
@@ -305,6 +318,10 @@ def page_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_transitions(_pv(spark, tables_dir))
 
 
+def top_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_transitions(_pv(spark, tables_dir))
+
+
 def savings_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return savings_funnel(_pv(spark, tables_dir))
 

@@ -13,6 +13,7 @@ CASES = [
     (pv.top_pages_job, pv.TOP_PAGES_SQL),
     (pv.referrer_domains_job, pv.REFERRER_DOMAINS_SQL),
     (pv.page_transitions_job, pv.PAGE_TRANSITIONS_SQL),
+    (pv.top_transitions_job, pv.TOP_TRANSITIONS_SQL),
     (pv.savings_funnel_job, pv.SAVINGS_FUNNEL_SQL),
     (pv.owner_monthly_activity_job, pv.OWNER_MONTHLY_ACTIVITY_SQL),
     (pv.weekly_retention_job, pv.WEEKLY_RETENTION_SQL),
