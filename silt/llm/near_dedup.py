@@ -7,9 +7,9 @@ sample of its set, drawn alike in every document.
 2. Inverted lists of the retained values bring classes together.  Two sets above the
    threshold share most of their retained values, so it is enough to list each class under
    its rarest ones: a passage that many documents quote brings nobody together.
-3. Classes that meet in a list form clusters.  Within a cluster the sketches of two classes,
-   read up to the point where both are complete, estimate their similarity.
-4. What passes is compared on full shingle sets; only exact links count.
+3. The sketches of two classes that meet in a list, read up to the point where both are
+   complete, estimate their similarity.
+4. Classes joined by such estimates are compared on full shingle sets; only exact links count.
 
 Clusters of any size are compared in pairs of blocks, so no task holds more than two blocks,
 and each task returns a tree of links, never all pairs.
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from silt.llm.words import as_bytes, shingle_hashes, word_hashes
+from silt.llm.words import as_bytes, shingle_hashes, two_hashes, word_hashes
 from silt.operators.graph import components_of_edges
 from silt.session import checkpoint_root
 from silt.tables import read_table
@@ -119,10 +119,15 @@ def _linked_within(clusters: DataFrame, percent: float) -> DataFrame:
     return dealt.groupBy("cluster", "i", "j").applyInArrow(links, "id long, root long")
 
 
-def _clusters(classes: DataFrame, percent: float) -> DataFrame:
-    """(id, cluster) of classes that meet in the inverted list of one of their rarer retained values."""
+def _meetings(classes: DataFrame, percent: float) -> DataFrame:
+    """(id, cluster) of classes that meet in the inverted list of one of their rarer retained values.
+
+    Each list is a cluster of its own: joined through chains, lists would grow together with
+    the table into clusters whose pairs mostly have nothing in common.  Of lists with the same
+    classes one is enough.
+    """
     lists = classes.select("id", "n", F.explode(F.slice("vals", 1, LISTED)).alias("v"))
-    met = lists.groupBy("v").agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("first")).where("times > 1")
+    met = lists.groupBy("v").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     retained = F.least("n", F.lit(LISTED))
     # A small set is listed whole, but its largest partner may leave out as many values as it has beyond LISTED.
     unlisted = F.greatest(F.lit(0), F.floor(F.col("n") * 100 / percent) - LISTED)
@@ -133,9 +138,9 @@ def _clusters(classes: DataFrame, percent: float) -> DataFrame:
               .withColumn("rank", F.row_number().over(of_class.orderBy("times", "v")))
               .where(F.col("rank") + F.col("alone") <= retained - needed + 1).select("id", "v"))
     ranked = ranked.checkpoint()
-    first = ranked.groupBy("v").agg(F.min("id").alias("first"))
-    edges = ranked.join(first, "v").where("id <> first").select("id", "first")
-    return components_of_edges(edges, "id", "first").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    held = ranked.groupBy("v").agg(F.count(F.lit(1)).alias("times"), *[F.bit_xor(h).alias(f"h{k}") for k, h in enumerate(two_hashes(F.col("id")))])
+    distinct = held.where("times > 1").groupBy("times", "h0", "h1").agg(F.min("v").alias("v"))
+    return ranked.join(distinct.select("v"), "v").select("id", F.col("v").alias("cluster"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80) -> DataFrame:
@@ -155,7 +160,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80) -> Data
     first = (rows.join(classes.where("class IS NOT NULL").withColumnRenamed("class", "id"), ["f1", "f2", "n", "id"], "left_semi")
                  .dropDuplicates(["id", "f1", "f2"]))
 
-    estimated = _linked_within(first.join(_clusters(first, percent), "id").select("cluster", "id", "n", "vals"),
+    estimated = _linked_within(first.join(_meetings(first, percent), "id").select("cluster", "id", "n", "vals"),
                                percent - 100 * SLACK)
     likely = components_of_edges(estimated, "id", "root").withColumnsRenamed({"node": "id", "component": "cluster"}).checkpoint()
     full = (texts.join(likely, "id", "left_semi").mapInArrow(partial(_sets, size=size, keep=None), SET_ROWS)

@@ -74,6 +74,23 @@ def test_small_sets_meet_larger_ones(spark):
     assert [r.doc_id for r in larger if (r.component_id == r.doc_id - 1) != similar[r.n_shingles]] == []
 
 
+def test_chains_of_shared_passages_form_no_cluster(spark, monkeypatch):
+    """Each text shares one passage with the next: only neighbours are compared, not the whole chain."""
+    def passage(k):
+        return " ".join(f"p{k}w{i}" for i in range(30))
+
+    rows = [(k, f"{passage(k)} {passage(k + 1)}") for k in range(40)]
+    compare, largest = near_dedup._linked_within, []
+
+    def watched(clusters, percent):
+        largest.append(clusters.groupBy("cluster").count().agg(F.max("count")).first()[0] or 0)
+        return compare(clusters, percent)
+
+    monkeypatch.setattr(near_dedup, "_linked_within", watched)
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=4).collect()
+    assert all(r.kept for r in found) and largest[0] == 2
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark, texts):
     rows = [(1, texts[1]), (1, texts[1]), (1, texts[2]), (2, texts[1] + " more"), (3, texts[2]), (None, texts[1]),
             (None, texts[3]), (None, texts[3]), (4, None), (5, "")]
