@@ -180,10 +180,12 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80) ->
 
     Rows that share doc_id and text are one document and leave one row.
     """
-    gone = (near_duplicates(docs, size, percent).where("NOT kept")
-            .select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash")).distinct())
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_gone")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])
+    marked = (near_duplicates(docs, size, percent).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+              .agg(F.min("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")).where("NOT _kept OR _rows > 1"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    # Only rows that occur again have to meet; the others' texts need no shuffle.
+    repeated = docs.join(marked.where("_kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, same, "left_anti").unionByName(repeated)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
