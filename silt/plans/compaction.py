@@ -25,7 +25,7 @@ def compact_by_date(rows: DataFrame, time: str, output: str, most: int = MOST_RO
 
     All columns and all rows stay as they are.  Rows without a time go to a folder of their own.
     """
-    dates = rows.groupBy(utc_date(time).alias("date")).agg(F.ceil(F.count(F.lit(1)) / planned).cast("int").alias("files"))
+    dates = rows.groupBy(utc_date(time).alias("date")).agg(F.ceil(F.count(F.lit(1)) / planned).cast("int").alias("files")).persist()
     output_files = dates.agg(F.sum("files")).first()[0] or 1
     placed = rows.withColumns({"date": utc_date(time), "_row": F.monotonically_increasing_id()})
     # One row per calendar date, so this side is small at any volume.
@@ -33,6 +33,7 @@ def compact_by_date(rows: DataFrame, time: str, output: str, most: int = MOST_RO
     dealt = placed.join(plan, F.col("date").eqNullSafe(F.col("_date"))).withColumn("_file", F.pmod(F.xxhash64("_row"), "files"))
     (dealt.repartition(output_files, "date", "_file").drop("_row", "_date", "files", "_file")
           .write.mode("overwrite").option("maxRecordsPerFile", most).partitionBy("date").parquet(output))
+    dates.unpersist()
 
 
 def written_dates(spark: SparkSession, output: str) -> DataFrame:
