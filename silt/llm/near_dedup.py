@@ -60,12 +60,26 @@ def _sets(batches, size: int, keep: int | None):
 SET_ROWS = "id long, text_hash long, n long, f1 long, f2 long, vals array<long>"
 
 
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """The smallest row that each row of a link matrix reaches."""
+    root = np.arange(len(linked))
+    while True:
+        least = np.minimum(root, np.where(linked, root[None], len(linked)).min(axis=1))
+        least = least[least]
+        if (least == root).all():
+            return root
+        root = least
+
+
 def _links(table: pa.Table, percent: float) -> pa.Table:
     """For classes of one or two blocks: (id, root) rows that join all whose similarity reaches ``percent``.
 
     ``n`` is a set's size; where fewer values came, they are its smallest.  Two sets are then
     compared on all hashes up to the smaller of their last values, which both hold in full.
+    A root is the smallest id, so lists that hold the same classes give the same links.  Two blocks
+    add only what joins the groups within each, which each block's own comparison links.
     """
+    table = table.sort_by("id")
     ids, sizes = table["id"].to_numpy(), table["n"].to_numpy()
     lists = table["vals"].combine_chunks()
     offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
@@ -93,14 +107,10 @@ def _links(table: pa.Table, percent: float) -> pa.Table:
     else:
         union = sizes[:, None] + sizes[None] - both
     linked = (100 * both >= percent * union) & (both > 0)
-    root = np.arange(len(ids))
-    while True:
-        least = np.minimum(root, np.where(linked, root[None], len(ids)).min(axis=1))
-        least = least[least]
-        if (least == root).all():
-            break
-        root = least
+    root, own = _roots(linked), table["own"].to_numpy()
     joined = root != np.arange(len(ids))
+    if len(ids) and own.min() < own.max():
+        joined &= _roots(linked & (own[:, None] == own)) == np.arange(len(ids))
     return pa.table({"id": ids[joined], "root": ids[root[joined]]}, schema=pa.schema([("id", pa.int64()), ("root", pa.int64())]))
 
 
@@ -111,12 +121,12 @@ def _linked_within(clusters: DataFrame, percent: float) -> DataFrame:
     dealt = (clusters.join(blocks, "cluster")
              .select("cluster", "id", "n", "vals", own.alias("own"),
                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "n", "vals"))
+             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "n", "vals"))
 
     def links(table: pa.Table) -> pa.Table:
         return _links(table, percent)
 
-    return dealt.groupBy("cluster", "i", "j").applyInArrow(links, "id long, root long")
+    return dealt.groupBy("cluster", "i", "j").applyInArrow(links, "id long, root long").distinct()
 
 
 def _meetings(classes: DataFrame, percent: float) -> DataFrame:

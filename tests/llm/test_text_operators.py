@@ -323,3 +323,16 @@ def test_rendered_conversations(spark):
 def test_documents_without_hits_share_the_digest_of_nothing(tdir, spark):
     digest = {r.items_sha256 for r in decontaminate.decontamination_job(spark, tdir).where("n_items = 0").collect()}
     assert digest == {hashlib.sha256(b"").hexdigest()}
+
+
+def test_blocks_of_copies_give_few_links(spark, monkeypatch):
+    """A large group costs about one link a class, not one for each block it is compared with."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 5)
+    rows = [(1, k, 3, [7, 8, 9]) for k in range(60)]
+    found = near_dedup._linked_within(spark.createDataFrame(rows, "cluster long, id long, n long, vals array<long>"), 80).collect()
+    reached, grown = {0}, True
+    while grown:
+        more = {x for r in found if {r.id, r.root} & reached for x in (r.id, r.root)}
+        grown = not more <= reached
+        reached |= more
+    assert reached == set(range(60)) and len(found) <= 60 + 12 * 11 / 2
