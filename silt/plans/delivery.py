@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silt.functions.paths import key_segment, key_segment_count, plain_path
+from silt.session import grouped_listing
 from silt.sources.files import matches, qualified
 from silt.sources.scans import file_inventory, key_below, manifest_scan
 
@@ -38,8 +39,10 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     data files that are not listed, ``row_count`` the rows in all its data files.
     """
     root = root.rstrip("/")
-    stored = file_inventory(spark, root).select("key")
-    manifests = manifest_scan(spark, f"{root}/manifests")
+    with grouped_listing(spark):
+        stored = file_inventory(spark, root).select("key")
+        manifests = manifest_scan(spark, f"{root}/manifests")
+        delivered = delivered_rows(spark, root)
     tables = (manifests.select("sync_id", F.explode("tables").alias("table")).where("table.name IS NOT NULL")
                        .select("sync_id", F.col("table.name").alias("table_name"), F.explode_outer("table.files").alias("key"))
                        .distinct())
@@ -49,7 +52,7 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
         key_segment("key", 1).alias("sync_id"), key_segment("key", 2).alias("table_name"), "key")
     unlisted = data.join(tables.withColumn("listed", F.lit(1)), [*PAIR, "key"], "left").groupBy(*PAIR).agg(
         F.count(F.when(F.col("listed").isNull(), 1)).alias("unlisted_files"))
-    parts = listed.unionByName(unlisted, allowMissingColumns=True).unionByName(delivered_rows(spark, root), allowMissingColumns=True)
+    parts = listed.unionByName(unlisted, allowMissingColumns=True).unionByName(delivered, allowMissingColumns=True)
     counted = parts.groupBy(*PAIR).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS])
     known = manifests.select("sync_id", F.lit(True).alias("has_manifest")).distinct()
     return counted.join(known, "sync_id", "left").select(

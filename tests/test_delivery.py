@@ -47,6 +47,20 @@ def test_audit_finds_missing_and_unlisted_files(spark, export):
                    ("sync_2", "sessions", True, 0, 0, 0, 0), ("sync_9", "pageviews", False, 0, 0, 1, 4)}
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for k in range(60):
+        os.makedirs(tmp_path / f"sync_{k}/users")
+        (tmp_path / f"sync_{k}/users/u.avro").write_text("")
+    os.makedirs(tmp_path / "manifests")
+    (tmp_path / "manifests/sync_1.json").write_text('{"tables": []}')
+    spark.sparkContext.setJobGroup("listing", "")
+    delivery.delivery_audit(spark, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_scans_of_files_and_manifests(spark, export):
     stored = {r.key: r for r in file_inventory(spark, export).collect()}
     assert {"manifests/sync_1.json", "sync_1/pageviews/deep/é%.avro"} < set(stored) and len(stored) == 7
